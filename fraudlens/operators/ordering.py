@@ -26,6 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudlens.operators.running import null_safe_join
 from fraudlens.session import shuffle_partitions
 
 _LOW_BITS = (1 << 33) - 1
@@ -63,7 +64,7 @@ def positions(
     offsets = counts.withColumn(
         "_before", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).drop("_n")
-    joined = tagged.join(F.broadcast(offsets), on=["_part", *grp], how="inner")
+    joined = null_safe_join(tagged, F.broadcast(offsets), ["_part", *grp])
     return joined.withColumn(pos_col, (F.col("_before") + F.col("_idx") - F.col("_start")).cast("long")).drop(
         "_part", "_idx", "_start", "_before"
     )
