@@ -199,8 +199,9 @@ def build_feature_table(spark: SparkSession, base_dir: str, out_path: str | None
 
 
 def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The feature table computed in place (not written), for jobs that consume it."""
-    return build_features(labelled_transactions(spark, base_dir))
+    """The feature table as trainers read it: built, written to the shared folder and
+    read back, so that every consumer scans Parquet instead of recomputing windows."""
+    return build_feature_table(spark, base_dir)
 
 
 def _single_row_expr(c: str):
