@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fraudlens.schema import FIELDS, STORE_SCHEMA
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -24,7 +24,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def init_store(spark: SparkSession, path: str, reset: bool = False) -> None:
     """Create the store empty when absent; empty it only when ``reset`` is true."""
-    if reset or not _exists(spark, path):
+    if reset or not path_exists(spark, path):
         spark.createDataFrame([], STORE_SCHEMA).write.mode("overwrite").parquet(path)
 
 
