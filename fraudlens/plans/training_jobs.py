@@ -166,3 +166,29 @@ def stream_score_trained_model(spark: SparkSession, base_dir: str) -> DataFrame:
     run = fit(spark, base_dir, "gbt_leafwise")
     out = run_scoring_stream(spark, base_dir, scorer=model_scorer(S.load(run.model_path)))
     return read_score_log(spark, out).select("tx_uid", "fraud_risk_score", "fraud_label")
+
+
+def validation_curve(spark: SparkSession, base_dir: str, kind: str = "gbt_leafwise") -> DataFrame:
+    """Holdout average precision of the model made of its first ``r`` trees, for
+    every round ``r``; the last round equals the final model's ``pr_auc``."""
+    from fraudlens.models.gbt_trace import staged_margins, tree_arrays
+    from fraudlens.operators.prep import feature_arrays
+
+    run = fit(spark, base_dir, kind)
+    arrays = tree_arrays(spark, run.model_path, run.model)
+    doubles, _ = feature_arrays()
+    hold = holdout_feature_rows(spark, base_dir).where(F.col("is_holdout"))
+    staged = hold.select("tx_id", "Class", staged_margins(spark, arrays, doubles).alias("_m"))
+    per_round = staged.select("tx_id", "Class", F.posexplode("_m").alias("_i", "_margin"))
+    # Copies of a transaction count once, with their highest score, as in the
+    # trainer's own holdout metrics.
+    per_tx = per_round.groupBy("tx_id", "_i").agg(F.first("Class").alias("label"), F.max("_margin").alias("_margin"))
+    scored = per_tx.select(
+        (F.col("_i") + 1).cast("int").alias("round"), "label", (F.lit(2.0) * F.col("_margin")).alias("score")
+    )
+    return M.ranking_metrics(scored, ["round"]).select("round", "pr_auc")
+
+
+def leafwise_validation_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout average precision after each of the leaf-wise model's 500 rounds."""
+    return validation_curve(spark, base_dir, "gbt_leafwise")
