@@ -26,7 +26,7 @@ from fraudlens.sources.tables import labelled_transactions, online_store_snapsho
 
 def _sql_finite(c: str) -> str:
     d = f"CAST({c} AS DOUBLE)"
-    return f"CASE WHEN isnan({d}) OR isinf({d}) THEN NULL ELSE {d} END AS {c}"
+    return f"CASE WHEN isfinite({d}) THEN {d} END AS {c}"
 
 
 # The 30 fields as finite doubles or NULL, in canonical order.

@@ -111,7 +111,7 @@ FROM b GROUP BY 1, 2, 3
 EPOCH_LOSS_CURVE_SQL = """
 SELECT b.run_name, b.epoch,
   CASE m.model_type WHEN 'mlp' THEN 'train_loss' WHEN 'autoencoder' THEN 'train_mse' END AS metric,
-  CASE WHEN bool_or(isnan(b.loss)) THEN 'NaN'::DOUBLE ELSE avg(b.loss) END AS value,
+  CASE WHEN bool_or(NOT isfinite(b.loss) AND NOT isinf(b.loss)) THEN 'NaN'::DOUBLE ELSE avg(b.loss) END AS value,
   CAST(count(*) AS BIGINT) AS batches
 FROM (SELECT DISTINCT * FROM batch_losses WHERE loss IS NOT NULL) b JOIN model_runs m USING (run_name)
 GROUP BY 1, 2, 3

@@ -49,7 +49,7 @@ def input_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 INPUT_QUALITY_SUMMARY_SQL = " UNION ALL ".join(
     f"""SELECT '{f}' AS field, CAST(count(*) AS BIGINT) AS rows,
   CAST(count(*) FILTER (WHERE {f} IS NULL) AS BIGINT) AS nulls,
-  CAST(count(*) FILTER (WHERE isnan({f})) AS BIGINT) AS nans,
+  CAST(count(*) FILTER (WHERE NOT isfinite({f}) AND NOT isinf({f})) AS BIGINT) AS nans,
   CAST(count(*) FILTER (WHERE isinf({f})) AS BIGINT) AS infinities,
   CAST(count(*) FILTER (WHERE isfinite({f}) AND {f} < 0) AS BIGINT) AS negatives,
   CAST(count(*) FILTER (WHERE {f} = 0) AS BIGINT) AS zeros,
@@ -172,7 +172,7 @@ def quarantine_incomplete_rows(spark: SparkSession, base_dir: str, out_dir: str
 QUARANTINE_INCOMPLETE_ROWS_SQL = (
     "WITH r AS (SELECT tx_id, coalesce("
     + ", ".join(
-        f"CASE WHEN {f} IS NULL THEN '{f}:null' WHEN isnan({f}) THEN '{f}:nan' WHEN isinf({f}) THEN '{f}:inf' END"
+        f"CASE WHEN {f} IS NULL THEN '{f}:null' WHEN isinf({f}) THEN '{f}:inf' WHEN NOT isfinite({f}) THEN '{f}:nan' END"
         for f in FIELDS
     )
     + ") AS reason FROM card_tx) SELECT tx_id, reason IS NULL AS ready, reason FROM r"
