@@ -142,14 +142,14 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, size: int, percent: int)
 
     The text of a hub is sent once for each ``CHUNK`` of its members, not once a pair.
     """
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
     chunks = pairs.groupBy("hub").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
     dealt = pairs.join(chunks, "hub").select(
         "hub", "member", F.pmod(F.xxhash64("member"), F.col("chunks")).alias("chunk")
     )
-    members = dealt.join(texts, dealt.member == texts.id).select("hub", "member", "text", "chunk")
-    hubs = dealt.select("hub", "chunk").distinct().join(texts, F.col("hub") == texts.id)
-    rows = members.unionByName(hubs.select("hub", F.lit(None).cast("long").alias("member"), "text", "chunk"))
+    hubs = dealt.select("hub", F.lit(None).cast("long").alias("member"), "chunk").distinct()
+    wanted = dealt.unionByName(hubs).withColumn("doc_id", F.coalesce("member", "hub"))
+    # The pairs grow with the documents, so neither side of this join is ever broadcast.
+    rows = wanted.hint("merge").join(docs.select("doc_id", "text"), "doc_id")
     return (
         rows.repartition("hub", "chunk")
         .sortWithinPartitions("hub", "chunk", F.col("member").asc_nulls_first())
