@@ -20,7 +20,7 @@ SLOTS = 1 << 16
 MAX_REPEATS = 3
 GOLDEN = 0.6180339887498949
 #: Documents of one running sum, about.
-SEGMENT_DOCS = 50_000
+SEGMENT_DOCS = 10_000
 
 
 def word_count(text: Column) -> Column:
@@ -61,7 +61,7 @@ def _in_line(docs: DataFrame, seed: int) -> DataFrame:
     totals = totals.select("source_no", "segment", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("base"))
     inside = Window.partitionBy("source_no", "segment").orderBy("place", "doc_id")
     inside = inside.rowsBetween(Window.unboundedPreceding, 0)
-    docs = docs.withColumn("upto", F.sum("size").over(inside)).join(F.broadcast(totals), ["source_no", "segment"])
+    docs = docs.withColumn("upto", F.sum("size").over(inside)).join(totals, ["source_no", "segment"])
     return docs.withColumn("begin", F.col("base") + F.col("upto") - F.col("size"))
 
 
