@@ -98,6 +98,7 @@ def mix_sources(docs: DataFrame, slots: int = SLOTS, seed: int = 17, weights: tu
         )
     sizes = [row["size"] for row in sources]
     targets = target_sizes(sizes, [weights[i % len(weights)] for i in range(len(sizes))])
+    slots = max(1, min(slots, round(sum(targets))))  # a slot takes a word or more
     block = max(1.0, sum(targets) / slots)
     table = spark.createDataFrame(
         [(i, row["source"], row["size"], targets[i], max(1, round(row["size"] / block))) for i, row in enumerate(sources)],
