@@ -15,6 +15,8 @@ extra keys are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +27,7 @@ from fraudlens.schema import FIELDS, TX_SCHEMA
 _SORTED_FIELDS = sorted(FIELDS)
 
 # JSON number syntax (RFC 8259), used for numbers sent as strings.
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Bare NaN / Infinity tokens after a key: not strict JSON, but a producer's float
 # encoder emits them. They are swapped for 0 only to read the key set; values are
@@ -35,6 +37,11 @@ _NON_FINITE_TOKEN = r"(:\s*)[-+]?(NaN|Infinity)"
 _STRING_FIELDS = T.StructType([T.StructField(f, T.StringType()) for f in FIELDS])
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once a row, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def payload_text(value: Column) -> Column:
     """Bytes as text; NULL when the bytes are NULL or not valid UTF-8."""
     text = value.cast("string")
@@ -42,8 +49,18 @@ def payload_text(value: Column) -> Column:
 
 
 def object_keys(text: Column) -> Column:
-    """Keys of a JSON object (repeats kept), NULL when ``text`` is not one object."""
-    return F.json_object_keys(F.regexp_replace(text, _NON_FINITE_TOKEN, "$1 0"))
+    """Keys of a JSON object (repeats kept), NULL when ``text`` is not one object.
+
+    The JSON functions stop at the end of the first object and let single quotes pass.
+    So the text must also be one element of an array, and parse with those forbidden.
+    """
+
+    def keys(plain: Column) -> Column:
+        alone = F.json_array_length(F.concat(F.lit("["), plain, F.lit(",0]"))) == 2
+        strict = F.from_json(plain, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
+        return F.when(alone & strict, F.json_object_keys(plain))
+
+    return _once(F.regexp_replace(text, _NON_FINITE_TOKEN, "$1 0"), keys)
 
 
 def keys_exact(keys: Column) -> Column:
@@ -59,21 +76,28 @@ def _finite(c: Column) -> Column:
 def decoded_fields(text: Column) -> Column:
     """The 30 fields of a payload as finite doubles; NULL where a value is not a
     finite JSON number (or the key is absent)."""
-    parsed = F.from_json(text, TX_SCHEMA)
-    return F.struct(*[_finite(parsed[f]).alias(f) for f in FIELDS])
+    return _once(
+        F.from_json(text, TX_SCHEMA), lambda parsed: F.struct(*[_finite(parsed[f]).alias(f) for f in FIELDS])
+    )
 
 
 def parse_payload(value: Column) -> Column:
     """A struct with ``text``, ``is_object``, ``keys_ok``, ``fields`` and ``reason``."""
-    text = payload_text(value)
-    keys = object_keys(text)
-    is_object = text.isNotNull() & keys.isNotNull()
-    return F.struct(
-        text.alias("text"),
-        is_object.alias("is_object"),
-        (is_object & keys_exact(keys)).alias("keys_ok"),
-        decoded_fields(text).alias("fields"),
-    )
+    read = F.struct(payload_text(value).alias("text"))
+
+    def parts(row: Column) -> Column:
+        keyed = F.struct(object_keys(row["text"]).alias("keys"), decoded_fields(row["text"]).alias("fields"))
+        return _once(
+            keyed,
+            lambda found: F.struct(
+                row["text"].alias("text"),
+                found["keys"].isNotNull().alias("is_object"),
+                (found["keys"].isNotNull() & keys_exact(found["keys"])).alias("keys_ok"),
+                found["fields"].alias("fields"),
+            ),
+        )
+
+    return _once(read, parts)
 
 
 def reject_reason(parsed: Column) -> Column:
@@ -91,13 +115,11 @@ def reject_reason(parsed: Column) -> Column:
 def request_field_values(body: Column) -> Column:
     """Each field of a request body as a finite double, accepting numbers sent as
     strings in JSON number syntax; NULL where absent or unusable."""
-    raw = F.from_json(body, _STRING_FIELDS)
-    out = []
-    for f in FIELDS:
-        s = raw[f]
-        num = F.when(s.rlike(JSON_NUMBER), s.cast("double"))
-        out.append(_finite(num).alias(f))
-    return F.struct(*out)
+
+    def number(text: Column) -> Column:
+        return _finite(F.when(text.rlike(JSON_NUMBER), text.cast("double")))
+
+    return _once(F.from_json(body, _STRING_FIELDS), lambda raw: F.struct(*[number(raw[f]).alias(f) for f in FIELDS]))
 
 
 def request_bad_fields(values: Column) -> Column:
@@ -106,5 +128,22 @@ def request_bad_fields(values: Column) -> Column:
 
 
 def request_tx_uid(body: Column) -> Column:
-    """The body's ``tx_uid`` string as given, else NULL."""
-    return F.from_json(body, "tx_uid string")["tx_uid"]
+    """The body's ``tx_uid`` string as given, else NULL.
+
+    Read as JSON text, a string keeps its quotes and other values have none.
+    """
+    as_text = F.from_json(body, "tx_uid variant")["tx_uid"]
+    return F.when(F.schema_of_variant(as_text) == "STRING", F.try_variant_get(as_text, "$", "string"))
+
+
+def request_record(body: Column) -> Column:
+    """A request body as ``is_object``, its field values ``v``, ``bad_fields`` and ``tx_uid``."""
+    return _once(
+        F.struct(object_keys(body).isNotNull().alias("is_object"), request_field_values(body).alias("v")),
+        lambda read: F.struct(
+            read["is_object"].alias("is_object"),
+            read["v"].alias("v"),
+            F.when(read["is_object"], request_bad_fields(read["v"])).alias("bad_fields"),
+            request_tx_uid(body).alias("tx_uid"),
+        ),
+    )

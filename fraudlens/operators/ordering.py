@@ -14,9 +14,9 @@ position in one order over the whole table (or over a whole group). A plain
    partition's offset. The table has at most ``partitions + groups`` rows, so it is
    broadcast.
 
-The position is the offset plus the in-partition index. Range partitioning is
-``REPARTITION_BY_NUM``, which adaptive execution never coalesces, so both uses of
-the partition id see the same partitions.
+The position is the offset plus the in-partition index. Rows and counts both come
+from the numbered table written once: planned twice, the range partitioning would draw
+two samples of the key and could cut the table at different places.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.operators.running import null_safe_join
-from fraudlens.session import shuffle_partitions
+from fraudlens.session import shuffle_partitions, written
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -58,6 +58,7 @@ def positions(
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
     )
+    tagged = written(tagged, "positions")
     grp = list(group)
     counts = tagged.groupBy("_part", *grp).agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_start"))
     w = Window.partitionBy(*grp).orderBy("_part") if grp else Window.orderBy("_part")

@@ -5,7 +5,8 @@ scores at or above it. A ``Window.partitionBy(run).orderBy(score)`` would put ea
 run, which may hold a third of all rows, into one task. Instead the table is
 range-partitioned on ``(group, order)``; running sums are taken inside each
 partition, and each partition's offset per group comes from a small table of
-partition totals (at most ``partitions + groups`` rows, hence broadcast).
+partition totals (at most ``partitions + groups`` rows, hence broadcast). The
+partitioned table is written once, so that sums and totals share its partitions.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.session import shuffle_partitions
+from fraudlens.session import shuffle_partitions, written
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,7 +45,7 @@ def running_totals(
     n = num_partitions or shuffle_partitions(df.sparkSession)
     grp = list(group)
     keys = [*(F.col(g).asc_nulls_last() for g in grp), *order]
-    tagged = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+    tagged = written(df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()), "running_totals")
     local_w = (
         Window.partitionBy("_part", *grp).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

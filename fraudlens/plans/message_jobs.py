@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import any_null, fixed_scorer, hour_of_day, message_uid, threshold_label
 from fraudlens.functions.messages import (
-    object_keys,
     parse_payload,
     reject_reason,
-    request_bad_fields,
-    request_field_values,
-    request_tx_uid,
+    request_record,
 )
 from fraudlens.operators.features import single_row_features
 from fraudlens.plans.feature_jobs import FINITE_FIELDS_SQL
@@ -22,6 +21,10 @@ from fraudlens.sources import online_store as store
 from fraudlens.sources.tables import deliveries, online_store_snapshot, score_requests
 
 
+#: Adds ``fraud_risk_score`` and ``fraud_label`` to rows with their single-row features.
+Scorer = Callable[[DataFrame], DataFrame]
+
+
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message identity: redeliveries carry the same bytes, so any copy
     stands for the message."""
@@ -37,19 +40,20 @@ def parsed_messages(df: DataFrame) -> DataFrame:
     )
 
 
-def accepted_messages(parsed: DataFrame) -> DataFrame:
-    """Accepted messages as ``tx_uid``, identity and the 30 decoded fields."""
+def accepted_messages(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted messages as ``tx_uid``, identity, the 30 decoded fields and columns ``keep``."""
     return parsed.where(F.col("reason").isNull()).select(
-        "tx_uid", *MESSAGE_IDENTITY, *[F.col(f"p.fields.{f}").alias(f) for f in FIELDS]
+        "tx_uid", *MESSAGE_IDENTITY, *[F.col(f"p.fields.{f}").alias(f) for f in FIELDS], *keep
     )
 
 
-def rejected_messages(parsed: DataFrame) -> DataFrame:
-    """Rejected messages with their reason and the payload as readable text."""
+def rejected_messages(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rejected messages with their reason, the payload as readable text and columns ``keep``."""
     return parsed.where(F.col("reason").isNotNull()).select(
         *MESSAGE_IDENTITY,
         "reason",
         F.when(F.col("value").isNotNull(), F.make_valid_utf8(F.col("value").cast("string"))).alias("value"),
+        *keep,
     )
 
 
@@ -135,16 +139,7 @@ FROM c LEFT JOIN p USING (msg_topic, msg_partition)
 
 def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
     req = score_requests(spark, base_dir).dropDuplicates(["request_id"])
-    body = F.col("body")
-    values = request_field_values(body)
-    is_object = object_keys(body).isNotNull()
-    return req.select(
-        "request_id",
-        is_object.alias("is_object"),
-        values.alias("v"),
-        F.when(is_object, request_bad_fields(values)).alias("bad_fields"),
-        request_tx_uid(body).alias("tx_uid"),
-    )
+    return req.select("request_id", request_record(F.col("body")).alias("r")).select("request_id", "r.*")
 
 
 def validate_request_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,7 +149,9 @@ def validate_request_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return r.select("request_id", "is_object", "bad_fields", F.coalesce(valid, F.lit(False)).alias("valid"))
 
 
-def score_request_bodies(spark: SparkSession, base_dir: str, rejects_path: str | None = None) -> DataFrame:
+def score_request_bodies(
+    spark: SparkSession, base_dir: str, rejects_path: str | None = None, scorer: Scorer = score_fixed
+) -> DataFrame:
     """Score each valid request body on its own; write the invalid ones with the
     names of their failing fields."""
     r = _requests(spark, base_dir)
@@ -162,7 +159,7 @@ def score_request_bodies(spark: SparkSession, base_dir: str, rejects_path: str |
     path = rejects_path or new_run_dir(spark, "request_rejects") + "/rejects"
     r.where(~valid).select("request_id", "is_object", "bad_fields").write.mode("overwrite").parquet(path)
     ok = r.where(valid).select("request_id", "tx_uid", *[F.col(f"v.{f}").alias(f) for f in FIELDS])
-    scored = score_fixed(single_row_features(ok))
+    scored = scorer(single_row_features(ok))
     return scored.select("request_id", "tx_uid", "fraud_risk_score", "fraud_label")
 
 
@@ -184,11 +181,11 @@ FROM online_tx WHERE Time IS NOT NULL ORDER BY Time DESC, tx_uid DESC LIMIT 10
 """
 
 
-def score_latest_stored(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_latest_stored(spark: SparkSession, base_dir: str, scorer: Scorer = score_fixed) -> DataFrame:
     """Score the newest stored transaction from its own features."""
     latest = _latest(online_store_snapshot(spark, base_dir), 1)
     conformed = latest.select("tx_uid", *[F.when(~F.isnan(F.col(f)), F.col(f)).alias(f) for f in FIELDS])
-    scored = score_fixed(single_row_features(conformed))
+    scored = scorer(single_row_features(conformed))
     return scored.select("tx_uid", "Time", "fraud_risk_score", "fraud_label")
 
 
@@ -201,11 +198,11 @@ SELECT tx_uid, Time, CASE WHEN {_ALL_PRESENT_SQL} THEN {_FIXED_SCORE_SQL} END AS
 """
 
 
-def rescore_online_store(spark: SparkSession, base_dir: str) -> DataFrame:
+def rescore_online_store(spark: SparkSession, base_dir: str, scorer: Scorer = score_fixed) -> DataFrame:
     """Score every stored transaction with the serving (single-row) features."""
     stored = online_store_snapshot(spark, base_dir)
     conformed = stored.select("tx_uid", *[F.when(~F.isnan(F.col(f)), F.col(f)).alias(f) for f in FIELDS])
-    scored = score_fixed(single_row_features(conformed))
+    scored = scorer(single_row_features(conformed))
     return scored.select("tx_uid", hour_of_day("Time").alias("hour"), "fraud_risk_score", "fraud_label")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlens.operators import metrics as M
-from fraudlens.session import new_run_dir
+from fraudlens.session import new_run_dir, written
 from fraudlens.sources.tables import batch_losses, model_runs, run_scores
 
 # Distinct scored rows of registered runs, with each run's settings.
@@ -308,10 +308,13 @@ def append_metrics(metrics: DataFrame, table_path: str) -> None:
 
 
 def metrics_report(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
-    """Compute every run's 11 metrics, append them to the metrics table, return them."""
-    path = table_path or new_run_dir(spark, "metrics") + "/metrics"
-    append_metrics(report_metrics(spark, base_dir), path)
-    return spark.read.parquet(path)
+    """Compute every run's 11 metrics, append them to the metrics table, return them.
+
+    Rows that earlier runs left in the table are not returned.
+    """
+    computed = written(report_metrics(spark, base_dir), "metrics_report")
+    append_metrics(computed, table_path or new_run_dir(spark, "metrics") + "/metrics")
+    return computed
 
 
 METRICS_REPORT_SQL = f"""

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import INF, finite_or_null, hour_of_day, is_night
+from fraudlens.operators.features import conform
+from fraudlens.operators.running import running_totals
 from fraudlens.plans.feature_jobs import CONFORMED_CARD_TX_SQL
 from fraudlens.plans.metric_reports import QUANTILE_ACCURACY
-from fraudlens.schema import FIELDS
-from fraudlens.session import new_run_dir
-from fraudlens.sources.tables import card_tx, labelled_transactions
+from fraudlens.schema import FIELDS, V_COLS
+from fraudlens.session import new_run_dir, written
+from fraudlens.sources.tables import card_tx, labelled_transactions, online_store_snapshot
 
 
 def input_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,3 +211,66 @@ def publish_transactions_as_messages(spark: SparkSession, base_dir: str, out_dir
     publish_messages(messages, out_dir or new_run_dir(spark, "published") + "/messages")
     return messages
 
+
+
+def store_partition_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored transactions per UTC day of ``Time``; those without a usable time have a null day."""
+    first, last = -62_135_596_800, 253_402_300_800  # years 1 to 9999 in Unix seconds
+    usable = F.when((F.col("Time") >= first) & (F.col("Time") < last), F.col("Time"))
+    day = F.date_from_unix_date(F.floor(usable / 86_400).cast("int"))
+    return online_store_snapshot(spark, base_dir).groupBy(day.alias("day")).agg(F.count("*").alias("rows"))
+
+
+STORE_PARTITION_AUDIT_SQL = """
+SELECT CASE WHEN isfinite(Time) AND Time >= -62135596800 AND Time < 253402300800
+         THEN DATE '1970-01-01' + CAST(floor(Time / 86400) AS INTEGER) END AS day, count(*) AS rows
+FROM online_tx GROUP BY 1
+"""
+
+
+def live_input_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the stored live transactions have moved from the training export, per field.
+
+    ``ks`` is the largest difference between the two sides' shares of values up to any
+    number, over all distinct values; null if a side has none.
+    """
+    fields = [*V_COLS, "Amount", "hour"]
+    train = conform(card_tx(spark, base_dir).dropDuplicates(["tx_id"]))
+    live = conform(online_store_snapshot(spark, base_dir), keep=())
+
+    def values(df: DataFrame, side: int) -> DataFrame:
+        cells = [F.struct(F.lit(f).alias("field"), F.col(f).cast("double").alias("value")) for f in fields]
+        long = df.withColumn("hour", hour_of_day("Time")).select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+        return long.select("field", "value", F.lit(1 - side).alias("train"), F.lit(side).alias("live"))
+
+    both = values(train, 0).unionByName(values(live, 1)).where("value is not null")
+    distinct = written(
+        both.groupBy("field", "value").agg(F.sum("train").alias("train"), F.sum("live").alias("live")), "drift"
+    )
+    sizes = distinct.groupBy("field").agg(F.sum("train").alias("training_values"), F.sum("live").alias("live_values"))
+    summed = running_totals(distinct, ["field"], [F.col("value").asc()], ["train", "live"])
+    gap = F.abs(
+        F.try_divide("train_cum", "training_values") - F.try_divide("live_cum", "live_values")
+    )
+    ks = summed.join(F.broadcast(sizes), "field").groupBy("field").agg(F.max(gap).alias("ks"))
+    names = spark.createDataFrame([(f,) for f in fields], "field string")
+    return names.join(sizes, "field", "left").join(ks, "field", "left").select(
+        "field",
+        F.coalesce("training_values", F.lit(0)).alias("training_values"),
+        F.coalesce("live_values", F.lit(0)).alias("live_values"),
+        "ks",
+    )
+
+
+_DRIFT_FIELDS = [*V_COLS, "Amount", "hour"]
+LIVE_INPUT_DRIFT_SQL = f"""
+WITH t AS (SELECT DISTINCT ON (tx_id) *, ((floor(Time / 3600) % 24) + 24) % 24 AS hour FROM card_tx),
+o AS (SELECT *, ((floor(Time / 3600) % 24) + 24) % 24 AS hour FROM online_tx),
+v AS ({' UNION ALL '.join(f"SELECT '{f}' AS field, {f} AS value, {t} AS train, {1 - t} AS live FROM {n}" for f in _DRIFT_FIELDS for n, t in (('t', 1), ('o', 0)))}),
+d AS (SELECT field, value, sum(train) AS train, sum(live) AS live FROM v WHERE isfinite(value) GROUP BY 1, 2),
+s AS (SELECT field, sum(train) OVER a AS t_all, sum(live) OVER a AS l_all,
+        sum(train) OVER (a ORDER BY value) AS t_cum, sum(live) OVER (a ORDER BY value) AS l_cum
+      FROM d WINDOW a AS (PARTITION BY field))
+SELECT field, CAST(max(t_all) AS BIGINT) AS training_values, CAST(max(l_all) AS BIGINT) AS live_values,
+  max(abs(t_cum / t_all - l_cum / l_all)) AS ks FROM s GROUP BY 1
+"""

@@ -13,19 +13,23 @@ copies, and the metrics count each transaction once.
 from __future__ import annotations
 
 import json
+import zlib
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.functions.columns import threshold_label
+from fraudlens.functions.columns import any_null, threshold_label
 from fraudlens.models import supervised as S
 from fraudlens.operators import metrics as M
+from fraudlens.plans.message_jobs import latest_stored_transactions, rescore_online_store, score_request_bodies
 from fraudlens.plans.metric_reports import append_metrics
 from fraudlens.plans.prep_jobs import holdout_feature_rows
-from fraudlens.schema import SERVING_THRESHOLD
-from fraudlens.session import new_run_dir
+from fraudlens.schema import FIELDS, MODEL_INPUTS, SERVING_THRESHOLD
+from fraudlens.session import new_run_dir, shared_dir, written
+from fraudlens.sources.online_store import path_exists
+from fraudlens.sources.tables import card_tx
 
 RULES = {"gbt_leafwise": S.LEAFWISE_RULE, "gbt_depthwise": S.DEPTHWISE_RULE, "mlp": S.NETWORK_RULE}
 PARAMS = {"gbt_leafwise": S.LEAFWISE, "gbt_depthwise": S.DEPTHWISE, "mlp": S.NETWORK}
@@ -42,18 +46,28 @@ class TrainedRun:
         return self.folder + "/model"
 
 
-# Models fitted in this session, by (application, tables folder, kind), so jobs that
-# consume "the model saved by the trainer" reuse it instead of refitting.
-_RUNS: dict[tuple[str, str, str], TrainedRun] = {}
+def table_version(spark: SparkSession, base_dir: str) -> str:
+    """A name for the rows of ``card_tx``, whatever their order."""
+    table = card_tx(spark, base_dir)
+    total = F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))
+    count, checksum = table.agg(F.count("*"), total).first()
+    return f"{count}-{abs(checksum or 0) % 10**16}"
 
 
 def fit(spark: SparkSession, base_dir: str, kind: str) -> TrainedRun:
-    """Fit model ``kind`` on the training side of the split and save it."""
-    key = (spark.sparkContext.applicationId, base_dir, kind)
-    if key in _RUNS:
-        return _RUNS[key]
-    folder = new_run_dir(spark, kind)
-    train = holdout_feature_rows(spark, base_dir).where(~F.col("is_holdout"))
+    """The saved model ``kind`` for the present rows of ``card_tx``, trained if there is none.
+
+    A run's folder is named by model, parameters and table contents, and holds the feature
+    rows with their side of the split (``rows``), which training and scoring both read.
+    Parameters are written last, so a run that broke off is not taken for a finished one.
+    """
+    settings = json.dumps(PARAMS[kind], sort_keys=True)
+    version = f"{kind}-{zlib.crc32(settings.encode()):08x}-{table_version(spark, base_dir)}"
+    folder = f"{shared_dir(spark).rstrip('/')}/models/{version}"
+    if path_exists(spark, folder + "/params/_SUCCESS"):
+        return TrainedRun(kind, folder, S.load(folder + "/model"))
+    holdout_feature_rows(spark, base_dir).write.mode("overwrite").parquet(folder + "/rows")
+    train = spark.read.parquet(folder + "/rows").where(~F.col("is_holdout"))
     if kind == "mlp":
         model = S.train_network(train)
         losses = [(kind, i, "train_loss", float(v)) for i, v in enumerate(S.epoch_losses(model))]
@@ -63,18 +77,21 @@ def fit(spark: SparkSession, base_dir: str, kind: str) -> TrainedRun:
     else:
         model = S.train_gbt(train, PARAMS[kind])
     S.save(model, folder + "/model")
-    spark.createDataFrame([(kind, json.dumps(PARAMS[kind]))], "run_name string, params string").write.mode(
-        "overwrite"
-    ).parquet(folder + "/params")
-    run = TrainedRun(kind, folder, model)
-    _RUNS[key] = run
-    return run
+    spark.createDataFrame([(kind, settings)], "run_name string, params string").write.mode("overwrite").parquet(
+        folder + "/params"
+    )
+    return TrainedRun(kind, folder, model)
+
 
+def holdout_rows(spark: SparkSession, run: TrainedRun) -> DataFrame:
+    """The feature rows held out of the run's training, repeated ones included."""
+    return spark.read.parquet(run.folder + "/rows").where(F.col("is_holdout"))
 
-def holdout_scores(spark: SparkSession, base_dir: str, run: TrainedRun) -> DataFrame:
+
+def holdout_scores(spark: SparkSession, run: TrainedRun) -> DataFrame:
     """One row per holdout transaction: ``tx_id``, ``Class``, ``score``, ``predicted``."""
     rule = RULES[run.kind]
-    hold = holdout_feature_rows(spark, base_dir).where(F.col("is_holdout"))
+    hold = holdout_rows(spark, run)
     scored = S.score(run.model, hold).withColumn("score", F.col(rule["score"]))
     per_tx = scored.groupBy("tx_id").agg(F.first("Class").alias("Class"), F.max("score").alias("score"))
     return per_tx.select(
@@ -96,10 +113,10 @@ def report(run: TrainedRun, scores: DataFrame) -> DataFrame:
 def _train_job(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
     run = fit(spark, base_dir, kind)
     path = run.folder + "/holdout_scores"
-    holdout_scores(spark, base_dir, run).write.mode("overwrite").parquet(path)
-    scores = spark.read.parquet(path)
-    report(run, scores)
-    return scores
+    if not path_exists(spark, path + "/_SUCCESS"):
+        holdout_scores(spark, run).write.mode("overwrite").parquet(path)
+        report(run, spark.read.parquet(path))
+    return spark.read.parquet(path)
 
 
 def train_leafwise_gbt(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,42 +139,95 @@ def predict_holdout_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     from the saved leaf-wise model."""
     run = fit(spark, base_dir, "gbt_leafwise")
     model = S.load(run.model_path)
-    hold = holdout_feature_rows(spark, base_dir).where(F.col("is_holdout"))
+    hold = holdout_rows(spark, run)
     return S.score(model, hold).select("tx_id", "probability", "log_odds")
 
 
 def model_save_and_reload(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scores of the model in memory against the same model saved, then loaded in a
-    new session; both score the same stored holdout rows."""
-    run = fit(spark, base_dir, "gbt_depthwise")
-    rows = run.folder + "/reload_check_rows"
-    holdout_feature_rows(spark, base_dir).where(F.col("is_holdout")).drop("is_holdout").write.mode(
-        "overwrite"
-    ).parquet(rows)
-    before = S.score(run.model, spark.read.parquet(rows)).groupBy("tx_id").agg(
-        F.max("probability").alias("score_before")
-    )
+    """Scores of the network in memory against the same model loaded in a new session.
+
+    Its one artifact holds the scaler, the feature order and the weights.
+    """
+    run = fit(spark, base_dir, "mlp")
+    before = S.score(run.model, holdout_rows(spark, run)).groupBy("tx_id").agg(F.max("probability").alias("score_before"))
     other = spark.newSession()
-    reloaded = S.load(run.model_path)
-    after_path = run.folder + "/reload_check_scores"
-    S.score(reloaded, other.read.parquet(rows)).groupBy("tx_id").agg(
-        F.max("probability").alias("score_after")
-    ).write.mode("overwrite").parquet(after_path)
-    return before.join(spark.read.parquet(after_path), "tx_id", "inner")
+    reloaded = PipelineModel.read().session(other).load(run.model_path)
+    after = S.score(reloaded, holdout_rows(other, run)).groupBy("tx_id").agg(F.max("probability").alias("score_after"))
+    path = new_run_dir(spark, "reloaded") + "/scores"
+    after.write.parquet(path)
+    return before.join(spark.read.parquet(path), "tx_id", "inner")
 
 
 def model_scorer(model: PipelineModel, threshold: float = SERVING_THRESHOLD):
     """A stream scorer: the model's fraud probability, labelled 1 above ``threshold``."""
 
     def scorer(features: DataFrame) -> DataFrame:
-        scored = S.score(model, features)
-        return scored.withColumn("fraud_risk_score", F.col("probability")).withColumn(
+        # The model takes no missing values: score 0 in their place, then drop the score.
+        inputs = [c for c in MODEL_INPUTS if c in features.columns]
+        whole = features.withColumn("_whole", ~any_null(FIELDS)).fillna(0.0, inputs)
+        scored = S.score(model, whole)
+        probability = F.when(F.col("_whole"), F.col("probability"))
+        return scored.withColumn("fraud_risk_score", probability).drop("_whole").withColumn(
             "fraud_label", threshold_label(F.col("fraud_risk_score"), threshold)
         )
 
     return scorer
 
 
+def score_batch_trained_model(spark: SparkSession, base_dir: str, kind: str = "gbt_leafwise") -> DataFrame:
+    """Every valid request and every stored transaction, scored with a saved model.
+
+    Stored rows with a missing field have no score; ``latest`` marks the newest one.
+    """
+    scorer = model_scorer(S.load(fit(spark, base_dir, kind).model_path))
+    columns = ["fraud_risk_score", "fraud_label"]
+    requests = score_request_bodies(spark, base_dir, scorer=scorer).select(
+        F.lit("request").alias("source"), F.col("request_id").cast("string").alias("id"), F.lit(False).alias("latest"), *columns
+    )
+    newest = latest_stored_transactions(spark, base_dir, 1).select("tx_uid", F.lit(True).alias("latest"))
+    stored = rescore_online_store(spark, base_dir, scorer=scorer).join(F.broadcast(newest), "tx_uid", "left")
+    stored = stored.select(
+        F.lit("store").alias("source"), F.col("tx_uid").alias("id"), F.coalesce("latest", F.lit(False)).alias("latest"), *columns
+    )
+    return requests.unionByName(stored)
+
+
+def promote_best_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compare the three supervised models on one holdout and save the best for serving.
+
+    Repeated holdout rows count each time. The winner's pipeline, with its feature order
+    and scaler, is saved again as ``served`` in a folder of this comparison.
+    """
+    runs = {kind: fit(spark, base_dir, kind) for kind in sorted(PARAMS)}
+    scored = None
+    for kind, run in runs.items():
+        rule = RULES[kind]
+        label = threshold_label(F.col(rule["score"]), rule["threshold"], rule["inclusive"])
+        rows = S.score(run.model, holdout_rows(spark, run)).select(
+            F.lit(kind).alias("run_name"), F.col("Class").alias("label"), F.col(rule["score"]).alias("score"), label.alias("predicted")
+        )
+        scored = rows if scored is None else scored.unionByName(rows)
+    folder = new_run_dir(spark, "promotion")
+    scored = written(scored, "holdout_scores")
+    measured = M.holdout_metrics(scored)
+    append_metrics(M.metrics_long(measured, ["run_name"]).withColumn("tag", F.lit("final")), folder + "/metrics")
+    counts = scored.groupBy("run_name").agg(F.count("*").alias("holdout_rows"), F.sum("label").alias("frauds"))
+    board = counts.join(M.ranking_metrics(scored), "run_name", "left").orderBy(
+        F.desc_nulls_last("pr_auc"), F.desc_nulls_last("roc_auc"), "run_name"
+    )
+    best = [row["run_name"] for row in board.collect()]
+    if best:
+        S.save(runs[best[0]].model, folder + "/served")
+    return board.select(
+        F.col("run_name").alias("model_type"),
+        "holdout_rows",
+        F.col("frauds").cast("long"),
+        "roc_auc",
+        "pr_auc",
+        F.col("run_name").isin(best[:1]).alias("served"),
+    )
+
+
 def stream_score_trained_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """The scoring stream with the saved leaf-wise model as the scorer."""
     from fraudlens.plans.stream_jobs import run_scoring_stream
@@ -177,7 +247,7 @@ def validation_curve(spark: SparkSession, base_dir: str, kind: str = "gbt_leafwi
     run = fit(spark, base_dir, kind)
     arrays = tree_arrays(spark, run.model_path, run.model)
     doubles, _ = feature_arrays()
-    hold = holdout_feature_rows(spark, base_dir).where(F.col("is_holdout"))
+    hold = holdout_rows(spark, run)
     staged = hold.select("tx_id", "Class", staged_margins(spark, arrays, doubles).alias("_m"))
     per_round = staged.select("tx_id", "Class", F.posexplode("_m").alias("_i", "_margin"))
     # Copies of a transaction count once, with their highest score, as in the

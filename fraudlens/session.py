@@ -43,12 +43,21 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, uniquely named folder for one run of ``job`` under the shared folder."""
-    base = shared_dir(spark)
-    path = base.rstrip("/") + f"/runs/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, uniquely named path for one run of ``job`` under the shared folder.
+
+    The folder itself appears with the first table Spark writes below it.
+    """
+    return shared_dir(spark).rstrip("/") + f"/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and return it read back.
+
+    Everything computed from the result sees the same rows in the same partitions.
+    """
+    path = new_run_dir(df.sparkSession, job) + "/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -29,7 +29,12 @@ def init_store(spark: SparkSession, path: str, reset: bool = False) -> None:
 
 
 def load_snapshot(snapshot: DataFrame, path: str) -> None:
-    """Write a store snapshot (``tx_uid`` plus the 30 fields) as the store at ``path``."""
+    """Start the store at ``path`` from a snapshot (``tx_uid`` plus the 30 fields).
+
+    A store that is already there stays as it is.
+    """
+    if path_exists(snapshot.sparkSession, path):
+        return
     snapshot.select(F.col("tx_uid").cast("string"), *[F.col(f).cast("double") for f in FIELDS]).write.mode(
         "overwrite"
     ).parquet(path)

@@ -26,6 +26,8 @@ CASES = [
     (fj, "top_zscore_transactions"),
     (fj, "serving_skew_report"),
     (qr, "input_quality_summary"),
+    (qr, "store_partition_audit"),
+    (qr, "live_input_drift"),
     (qr, "duplicate_export_rows"),
     (qr, "hourly_fraud_rate"),
     (qr, "class_counts"),
