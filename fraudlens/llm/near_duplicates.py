@@ -158,6 +158,51 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, size: int, percent: int)
     )
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, hashes, bounds in shingle_sets(batch.column(1), size):
+            rows = pa.array(np.repeat(np.arange(first, first + len(bounds) - 1), np.diff(bounds)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), pa.array(hashes.view(np.int64))], ["id", "shingle"])
+
+
+def remaining_pairs(docs: DataFrame, entries: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs that share a bucket, are in different groups so far, and may still be similar.
+
+    Comparing with hubs settles small buckets. In larger ones (``id``, ``n`` shingles,
+    ``band``, ``key``, ``members``) two members may be similar without a hub between them.
+    A shingle that no other member of such buckets has can't be in any overlap, so a text
+    with many of its own is similar to nothing. Of the few others, those outside a bucket's
+    main group are paired with the rest of the bucket.
+    """
+    large = entries.where(F.col("members") > HUBS + 1).select("id", "n", "band", "key")
+    large = large.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = large.groupBy("band", "key").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+    large = store(large.join(mixed.where("a <> b").select("band", "key"), ["band", "key"]), "open")
+    texts = large.select(F.col("id").alias("doc_id")).distinct().hint("merge").join(docs.select("doc_id", "text"), "doc_id")
+    own = (
+        texts.select("doc_id", "text")
+        .mapInArrow(partial(_shingle_rows, size=size), "id bigint, shingle bigint")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("owners"), F.min("id").alias("id"))
+        .where("owners = 1")
+        .groupBy("id")
+        .agg(F.count("*").alias("own"))
+    )
+    large = large.join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
+    large = large.where(100 * F.col("common") >= percent * F.col("n"))
+    # Similar sets of n and m shingles have at least percent / (100 + percent) * (n + m) in common.
+    least = large.groupBy("band", "key").agg(F.min("n").alias("least"))
+    large = large.join(least, ["band", "key"])
+    large = store(large.where((100 + percent) * F.col("common") >= percent * (F.col("n") + F.col("least"))), "open")
+    sizes = large.groupBy("band", "key", "component").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("band", "key").agg(F.max(F.struct("size", "component")).alias("main"))
+    outside = large.join(main, ["band", "key"]).where("component <> main.component")
+    outside = outside.select("band", "key", F.col("id").alias("hub"), *(F.col(c).alias(f"hub_{c}") for c in ("n", "common", "component")))
+    needed = (100 + percent) * F.least("common", "hub_common") >= percent * (F.col("n") + F.col("hub_n"))
+    pairs = outside.join(large, ["band", "key"]).where("component <> hub_component").where(needed)
+    return pairs.select("hub", F.col("id").alias("member")).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``min_percent`` or more.
 
@@ -169,7 +214,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     and stay alone; an empty table gives an empty result.
 
     Equal shingle sets are merged before any comparison. In a bucket of a band, every
-    member is compared with the bucket's hubs, the members that share most buckets.
+    member is compared with the bucket's hubs, the members that share most buckets; pairs
+    that this leaves open are compared after it.
     """
     docs = docs.select("doc_id", "text")
     sketched = store(
@@ -206,8 +252,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
         .select("hub", "member", "hub_n", "n", "hub_bands", "bands")
         .mapInArrow(partial(_likely, threshold=min_percent / 100), "hub bigint, member bigint")
     )
-    links = confirmed_links(docs, store(both, "pairs"), shingle_words, min_percent)
+    links = store(confirmed_links(docs, store(both, "pairs"), shingle_words, min_percent), "links")
     groups = connected_components(links)
+    rest = store(remaining_pairs(docs, entries, groups, shingle_words, min_percent), "pairs")
+    if not rest.isEmpty():
+        groups = connected_components(links.unionByName(confirmed_links(docs, rest, shingle_words, min_percent)))
     named = classes.select("set_a", "set_b", "id").join(groups, "id", "left")
     named = named.select("set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
     return (
