@@ -31,6 +31,8 @@ LIKELIHOOD_SLACK = 12.5
 HUBS = 4
 #: Members compared with a hub in one group of rows.
 CHUNK = 512
+#: Texts outside a bucket's main group that are held in memory together.
+QUERY_BLOCK = 64
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -137,7 +139,7 @@ def _confirm(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
         )
 
 
-def confirmed_links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def confirmed_links(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``hub``, ``member``) whose whole shingle sets are similar enough.
 
     The text of a hub is sent once for each ``CHUNK`` of its members, not once a pair.
@@ -148,8 +150,7 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, size: int, percent: int)
     )
     hubs = dealt.select("hub", F.lit(None).cast("long").alias("member"), "chunk").distinct()
     wanted = dealt.unionByName(hubs).withColumn("doc_id", F.coalesce("member", "hub"))
-    # The pairs grow with the documents, so neither side of this join is ever broadcast.
-    rows = wanted.hint("merge").join(docs.select("doc_id", "text"), "doc_id")
+    rows = wanted.hint("merge").join(texts, "doc_id")
     return (
         rows.repartition("hub", "chunk")
         .sortWithinPartitions("hub", "chunk", F.col("member").asc_nulls_first())
@@ -165,22 +166,59 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
             yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), pa.array(hashes.view(np.int64))], ["id", "shingle"])
 
 
-def remaining_pairs(docs: DataFrame, entries: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs that share a bucket, are in different groups so far, and may still be similar.
+def _meet(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Compare the texts of side 1 of each meeting with all those of side 0, which come first.
+
+    The shingles of side 0 are one sorted list with their owners, so a text is looked up once.
+    A link to each other group is enough.
+    """
+    meeting, ids, groups, sets = None, [], [], []
+    shingles = owners = lengths = None
+    for batch in batches:
+        meetings, sides, own_ids, own_groups = (batch.column(i).to_pylist() for i in range(4))
+        linked: set[tuple[int, int]] = set()
+        for first, hashes, bounds in shingle_sets(batch.column(4), size):
+            for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]), first):
+                if meetings[i] != meeting:
+                    meeting, ids, groups, sets, shingles = meetings[i], [], [], [], None
+                if sides[i] == 0:
+                    ids.append(own_ids[i])
+                    groups.append(own_groups[i])
+                    sets.append(hashes[a:b].copy())
+                    continue
+                if not sets:
+                    continue
+                if shingles is None:
+                    lengths = np.array([len(x) for x in sets])
+                    shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), lengths)
+                    order = np.argsort(shingles)
+                    shingles, owners = shingles[order], owners[order]
+                low, high = (np.searchsorted(shingles, hashes[a:b], side) for side in ("left", "right"))
+                counts = high - low
+                at = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                common = np.bincount(owners[at], minlength=len(sets))
+                close = np.flatnonzero(100 * common >= percent * (lengths + (b - a) - common))
+                linked |= {(own_ids[i], ids[k]) for k in {groups[k]: k for k in close if groups[k] != own_groups[i]}.values()}
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in linked], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+
+def remaining_links(texts: DataFrame, entries: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between groups found so far, within buckets.
 
     Comparing with hubs settles small buckets. In larger ones (``id``, ``n`` shingles,
     ``band``, ``key``, ``members``) two members may be similar without a hub between them.
     A shingle that no other member of such buckets has can't be in any overlap, so a text
-    with many of its own is similar to nothing. Of the few others, those outside a bucket's
-    main group are paired with the rest of the bucket.
+    with many of its own is similar to nothing. Of the others, those outside a bucket's main
+    group are compared with the whole bucket, block by block.
     """
     large = entries.where(F.col("members") > HUBS + 1).select("id", "n", "band", "key")
     large = large.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = large.groupBy("band", "key").agg(F.min("component").alias("a"), F.max("component").alias("b"))
     large = store(large.join(mixed.where("a <> b").select("band", "key"), ["band", "key"]), "open")
-    texts = large.select(F.col("id").alias("doc_id")).distinct().hint("merge").join(docs.select("doc_id", "text"), "doc_id")
+    opened = large.select(F.col("id").alias("doc_id")).distinct().hint("merge")
     own = (
-        texts.select("doc_id", "text")
+        opened.join(texts, "doc_id")
+        .select("doc_id", "text")
         .mapInArrow(partial(_shingle_rows, size=size), "id bigint, shingle bigint")
         .groupBy("shingle")
         .agg(F.count("*").alias("owners"), F.min("id").alias("id"))
@@ -195,12 +233,31 @@ def remaining_pairs(docs: DataFrame, entries: DataFrame, groups: DataFrame, size
     large = large.join(least, ["band", "key"])
     large = store(large.where((100 + percent) * F.col("common") >= percent * (F.col("n") + F.col("least"))), "open")
     sizes = large.groupBy("band", "key", "component").agg(F.count("*").alias("size"))
-    main = sizes.groupBy("band", "key").agg(F.max(F.struct("size", "component")).alias("main"))
-    outside = large.join(main, ["band", "key"]).where("component <> main.component")
-    outside = outside.select("band", "key", F.col("id").alias("hub"), *(F.col(c).alias(f"hub_{c}") for c in ("n", "common", "component")))
-    needed = (100 + percent) * F.least("common", "hub_common") >= percent * (F.col("n") + F.col("hub_n"))
-    pairs = outside.join(large, ["band", "key"]).where("component <> hub_component").where(needed)
-    return pairs.select("hub", F.col("id").alias("member")).distinct()
+    main = sizes.groupBy("band", "key").agg(
+        F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("all"), F.count("*").alias("groups")
+    )
+    large = large.join(main.where("groups > 1"), ["band", "key"])
+    # Blocks of texts outside the main group meet blocks of all texts of the bucket.
+    queries = F.ceil((F.col("all") - F.col("main.size")) / QUERY_BLOCK)
+    blocks = F.ceil(F.col("all") / CHUNK)
+    outside = large.where("component <> main.component").select(
+        "band", "key", "id", "component", F.lit(0).alias("side"),
+        F.pmod(F.xxhash64("id"), queries).alias("query"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"),
+    )
+    inside = large.select(
+        "band", "key", "id", "component", F.lit(1).alias("side"),
+        F.explode(F.sequence(F.lit(0).cast("long"), queries - 1)).alias("query"), F.pmod(F.xxhash64("id"), blocks).alias("block"),
+    )
+    rows = outside.unionByName(inside).withColumn("meeting", F.xxhash64("band", "key", "query", "block"))
+    return (
+        rows.select("meeting", "side", "id", "component")
+        .hint("merge")
+        .join(texts, F.col("id") == F.col("doc_id"))
+        .select("meeting", "side", "id", "component", "text")
+        .repartition("meeting")
+        .sortWithinPartitions("meeting", "side")
+        .mapInArrow(partial(_meet, size=size, percent=percent), "a bigint, b bigint")
+    )
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -252,11 +309,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
         .select("hub", "member", "hub_n", "n", "hub_bands", "bands")
         .mapInArrow(partial(_likely, threshold=min_percent / 100), "hub bigint, member bigint")
     )
-    links = store(confirmed_links(docs, store(both, "pairs"), shingle_words, min_percent), "links")
+    # Texts that share a bucket with another. They grow with the documents, so neither side of
+    # this join is ever broadcast.
+    wanted = entries.select(F.col("id").alias("doc_id")).distinct().hint("merge")
+    texts = store(wanted.join(docs, "doc_id"), "texts")
+    links = store(confirmed_links(texts, store(both, "pairs"), shingle_words, min_percent), "links")
     groups = connected_components(links)
-    rest = store(remaining_pairs(docs, entries, groups, shingle_words, min_percent), "pairs")
+    rest = store(remaining_links(texts, entries, groups, shingle_words, min_percent), "links")
     if not rest.isEmpty():
-        groups = connected_components(links.unionByName(confirmed_links(docs, rest, shingle_words, min_percent)))
+        groups = connected_components(links.unionByName(rest))
     named = classes.select("set_a", "set_b", "id").join(groups, "id", "left")
     named = named.select("set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
     return (
