@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fraudlens.llm import hashing
-from fraudlens.llm.common import store
+from fraudlens.llm.common import store, whole_row
 from fraudlens.session import read_table
 
 #: Windows sent to the tasks at once, about 250 bytes each; more are looked up part by part.
@@ -68,7 +69,10 @@ class _Lookup:
 
 
 def _scan(batches: Iterator[pa.RecordBatch], windows) -> Iterator[pa.RecordBatch]:
-    """Per document: its id, number of words and the verified spans of benchmark windows."""
+    """Number of words and verified spans of benchmark windows in the second column's texts.
+
+    The first two columns go along as they are.
+    """
     lookup = _Lookup(windows.value)
     for batch in batches:
         for first, data, offsets in hashing.slices(batch.column(1)):
@@ -94,23 +98,26 @@ def _scan(batches: Iterator[pa.RecordBatch], windows) -> Iterator[pa.RecordBatch
             hit = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("item", pa.string())])
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).slice(first, len(bounds) - 1),
+                    *(batch.column(i).slice(first, len(bounds) - 1) for i in (0, 1, 2)),
                     pa.array(np.diff(bounds)),
                     pa.array([spans.get(row, []) for row in range(len(bounds) - 1)], pa.list_(hit)),
                 ],
-                ["doc_id", "n_words", "hits"],
+                [*batch.schema.names, "n_words", "found"],
             )
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = 13) -> DataFrame:
+def benchmark_hits(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 13, keep: Column | None = None
+) -> DataFrame:
     """Where benchmark texts occur in documents.
 
-    ``docs`` has ``doc_id`` (unique) and ``text``, ``benchmark`` has ``item_id`` and
+    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored. Words are runs of ASCII letters, digits and
     characters beyond ASCII, with A-Z in lower case. A window is ``window_words``
     consecutive words of an item, or the whole item if it has fewer. Returns a row per
     document: ``doc_id``, ``n_words`` and ``hits``, an array of word ranges (``start``,
     ``stop``, ``item`` as text). Null and empty texts have no words and no windows.
+    With ``keep``, a named column of ``docs``, that column takes the place of ``doc_id``.
     """
     spark = docs.sparkSession
     windows = store(
@@ -122,17 +129,16 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = 13
         "windows",
     )
     parts = max(1, -(-windows.count() // BROADCAST_WINDOWS))
-    found = None
+    found = docs.select(F.col("doc_id") if keep is None else keep, "text", F.expr(f"cast(array() as array<{_HIT}>)").alias("hits"))
+    schema = StructType(found.schema.fields).add("n_words", "long").add("found", found.schema["hits"].dataType)
     for part in range(parts):
         rows = windows.where(F.pmod("hash", F.lit(parts)) == part).collect()
         sent = spark.sparkContext.broadcast([(r["n"], r["hash"], bytes(r["words"]), r["items"]) for r in rows])
-        hits = docs.select("doc_id", "text").mapInArrow(
-            partial(_scan, windows=sent), f"doc_id bigint, n_words bigint, hits array<{_HIT}>"
-        )
-        found = hits if found is None else found.unionByName(hits)
-    if parts == 1:
-        return found
-    return found.groupBy("doc_id").agg(F.first("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"))
+        scanned = found.select(*schema.names[:3]).mapInArrow(partial(_scan, windows=sent), schema)
+        found = scanned.withColumn("hits", F.concat("hits", "found")).drop("found")
+        if part + 1 < parts:  # a task holds the windows of one part at a time
+            found = store(found, "hits")
+    return found.select(schema.names[0], "n_words", "hits")
 
 
 def covered_words(hits: Column) -> Column:
@@ -148,16 +154,22 @@ def covered_words(hits: Column) -> Column:
     return merged["total"]
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_share: float = 0.05) -> DataFrame:
+def contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 13,
+    min_share: float = 0.05,
+    keep: Column | None = None,
+) -> DataFrame:
     """Which documents hold benchmark text, and how much.
 
     Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside a benchmark window),
     ``items`` (ids found, sorted as text), ``hits`` and ``contaminated`` (``n_hit`` is
-    above 0 and at least ``min_share`` of the words).
+    above 0 and at least ``min_share`` of the words). ``keep`` is as in ``benchmark_hits``.
     """
-    found = benchmark_hits(docs, benchmark, window_words)
+    found = benchmark_hits(docs, benchmark, window_words, keep)
     return found.select(
-        "doc_id",
+        found.columns[0],
         "n_words",
         covered_words(F.col("hits")).alias("n_hit"),
         F.array_sort(F.array_distinct(F.transform("hits", lambda hit: hit["item"]))).alias("items"),
@@ -179,6 +191,6 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """``docs`` without the contaminated ones."""
-    found = contamination(docs, read_table(spark, base_dir, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti")
+    """``docs`` without the contaminated ones; each row is judged by its own text."""
+    found = contamination(docs, read_table(spark, base_dir, "benchmark"), keep=whole_row(docs))
+    return found.where("not contaminated").select("row.*")

@@ -17,9 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fraudlens.llm import hashing
-from fraudlens.llm.common import fold
+from fraudlens.llm.common import fold, whole_row
 from fraudlens.session import read_table
 
 DIMENSIONS = 512
@@ -123,10 +124,17 @@ def _predict(batches: Iterator[pa.RecordBatch], prototypes: dict[str, list[float
             langs.append(names[best])
             scores.append(float(np.clip((1 + cosines[best]) / 2, 0, 1)))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"]
+            [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
+            [batch.schema.names[0], "lang_pred", "score"],
         )
 
 
+def _identified(rows: DataFrame, prototypes: dict[str, list[float]]) -> DataFrame:
+    """The first column of ``rows``, kept as it is, with the language of the second."""
+    schema = StructType([rows.schema[0]]).add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(partial(_predict, prototypes=prototypes), schema)
+
+
 def identify_languages(docs: DataFrame, prototypes: dict[str, list[float]]) -> DataFrame:
     """The closest language of each document and its cosine, moved to 0 to 1.
 
@@ -134,9 +142,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, list[float]]) -> D
     ``lang_pred`` and ``score``. Texts that are null or have no letter are ``und`` with
     score 0, as are all texts without a prototype; ties go to the first name.
     """
-    return docs.select("doc_id", "text").mapInArrow(
-        partial(_predict, prototypes=prototypes), "doc_id bigint, lang_pred string, score double"
-    )
+    return _identified(docs.select("doc_id", "text"), prototypes)
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,8 +154,12 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """``docs`` without those that have no letter to tell a language by; ``lang`` is filled in."""
-    found = identify_languages(docs, language_prototypes(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    found = found.select(F.col("doc_id").alias("found_id"), "lang_pred")
-    joined = docs.join(found, docs.doc_id == found.found_id)
-    return joined.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """``docs`` without those that have no letter to tell a language by; ``lang`` is filled in.
+
+    Every row is judged by its own text, also if its id is missing or repeated.
+    """
+    found = _identified(docs.select(whole_row(docs), "text"), language_prototypes(docs))
+    lang = F.coalesce(F.col("row.lang"), "lang_pred").alias("lang")
+    return found.where(F.col("lang_pred") != UNDETERMINED).select(
+        *[lang if name == "lang" else F.col("row")[name].alias(name) for name in docs.columns]
+    )

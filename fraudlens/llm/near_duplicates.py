@@ -334,6 +334,9 @@ def duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """``docs`` without near copies: the document with the smallest id of each group stays."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` without near copies: the document with the smallest id of each group stays.
+
+    Of repeated rows one stays. Rows without an id can't be named as copies and stay too.
+    """
+    copies = near_duplicates(docs).where("not kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraudlens.llm.common import store
+from fraudlens.llm.common import store, whole_row
 from fraudlens.session import read_table
 
 ASSIGNED = (
@@ -137,7 +137,7 @@ def _cutoffs(tested: DataFrame, rate: float) -> dict[int, int]:
     return {row["band"]: row["last"] for row in passed.groupBy("band").agg(F.max("step").alias("last")).collect()}
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, keep: Column | None = None) -> DataFrame:
     """Spans of likely credentials in each document.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``
@@ -146,7 +146,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     id), ``hex`` (16 or more hexadecimal digits) and ``random`` (any other string that
     passes the tests and overlaps none of those). Positions are code points, ends
     exclusive. Null and empty texts have none; an empty table gives an empty result.
+    With ``keep``, a named column of ``docs``, that column takes the place of ``doc_id``.
     """
+    keep = F.col("doc_id") if keep is None else keep
     text = F.coalesce("text", F.lit(""))
 
     def known(rank: int, kind: str, pattern: str, needs: str) -> Column:
@@ -161,7 +163,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
         )
 
     base = F.concat(*[known(i, *row) for i, row in enumerate(KNOWN)])
-    scanned = store(docs.select("doc_id", base.alias("base"), _tested(text).alias("tested")), "secrets")
+    scanned = store(docs.select(keep, base.alias("base"), _tested(text).alias("tested")), "secrets")
     cutoffs = _cutoffs(scanned, false_discovery_rate)
 
     def passes(x: Column) -> Column:
@@ -174,7 +176,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
         F.filter("tested", passes),
         lambda x: F.struct(x["start"].alias("start"), F.lit(len(KNOWN)).alias("rank"), x["stop"].alias("stop"), F.lit(RANDOM).alias("kind")),
     )
-    return scanned.select("doc_id", F.array_sort(F.concat("base", added)).alias("secrets"))
+    return scanned.select(scanned.columns[0], F.array_sort(F.concat("base", added)).alias("secrets"))
 
 
 def _listed(secrets: Column) -> Column:
@@ -213,8 +215,13 @@ def redact(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """``docs`` with credentials blanked out in the text and ``n_chars`` set anew."""
-    found = find_secrets(docs).where("size(secrets) > 0").toDF("found_id", "secrets")
-    joined = docs.join(found, docs.doc_id == found.found_id, "left")
-    clean = F.when(F.col("secrets").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("secrets")))
-    return joined.withColumn("text", clean).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """``docs`` with credentials blanked out in the text and ``n_chars`` set anew.
+
+    No row is dropped; texts without credentials, null ones too, stay as they are.
+    """
+    found = find_secrets(docs, keep=whole_row(docs))
+    text = F.col("row.text")
+    clean = F.when(F.size("secrets") > 0, redact(text, F.col("secrets"))).otherwise(text)
+    found = found.select("row", clean.alias("text"))
+    anew = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return found.select(*[anew.get(name, F.col("row")[name]).alias(name) for name in docs.columns])

@@ -115,7 +115,6 @@ def mix_sources(docs: DataFrame, slots: int = SLOTS, seed: int = 17, weights: tu
     edge = "cast(floor({} * cast(source_size as decimal(38,0)) / blocks) as bigint)"
     block_of = "cast(floor({} * cast(blocks as decimal(38,0)) / source_size) as bigint)"
     pieces = lined.where("size > 0").select(
-        "doc_id",
         "source_no",
         "begin",
         "size",
@@ -136,10 +135,10 @@ def mix_sources(docs: DataFrame, slots: int = SLOTS, seed: int = 17, weights: tu
     ).where("words > 0")
     taken = (
         pieces.join(uses, ["source_no", "block"])
-        .groupBy("doc_id")
+        .groupBy("source_no", "begin", "size")  # a place in line is taken once, also if ids repeat
         .agg(F.sum(F.col("words") * F.col("uses")).alias("taken"), F.min("first_slot").alias("first_slot"))
     )
-    return lined.join(taken, "doc_id", "left").select(
+    return lined.join(taken, ["source_no", "begin", "size"], "left").select(
         "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot"
     )
 
@@ -150,7 +149,14 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mixed_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """``docs`` that the mix takes, with ``copies`` (times to read each) and ``first_slot``."""
-    mixed = mix_sources(docs).where("taken > 0")
-    copies = (F.col("taken") / F.col("size")).alias("copies")
-    return docs.join(mixed.select("doc_id", "taken", copies, "first_slot"), "doc_id")
+    """``docs`` that the mix takes, with ``taken`` (words), ``copies`` (times to read each) and
+    ``first_slot``, which replace columns of these names.
+
+    Rows that share an id, or have none, get the largest figures among them.
+    """
+    mixed = mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("mixed_id"))
+    mixed = mixed.agg(
+        F.max("taken").alias("taken"), F.max(F.col("taken") / F.col("size")).alias("copies"), F.min("first_slot").alias("first_slot")
+    )
+    docs = docs.drop("taken", "copies", "first_slot", "mixed_id")
+    return docs.join(mixed, docs.doc_id.eqNullSafe(mixed.mixed_id)).drop("mixed_id")
