@@ -1,10 +1,8 @@
 """Per-round predictions of a boosted-tree model, for validation curves.
 
-A fitted model only predicts with all its trees. To see the model after each round,
-the trees are read back from the saved pipeline (its node table is Parquet), packed
-into small NumPy arrays (at most rounds × 127 nodes at depth 6) and broadcast; a
-Pandas UDF then walks every tree for a whole Arrow batch at once and returns the
-running margin after each round.
+A fitted model only predicts with all its trees, but it also names the leaf a row reaches
+in each of them. The values of those leaves, added up in order, are the model's output
+after each round.
 """
 
 from __future__ import annotations
@@ -12,62 +10,39 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def tree_arrays(spark: SparkSession, model_path: str, model: PipelineModel) -> dict[str, np.ndarray]:
-    """Feature index, threshold, children and leaf value of every node, per tree."""
-    clf = model.stages[-1]
-    stage = f"{model_path.rstrip('/')}/stages/{len(model.stages) - 1}_{clf.uid}/data"
-    nodes = spark.read.parquet(stage).select(
-        "treeID",
-        F.col("nodeData.id").alias("id"),
-        F.col("nodeData.prediction").alias("value"),
-        F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("threshold"),
-    )
-    # Bounded by the model's size (rounds × nodes per tree), not by the data.
-    pdf = nodes.toPandas()
-    trees = int(pdf["treeID"].max()) + 1
-    width = int(pdf["id"].max()) + 1
-    feature = np.zeros((trees, width), dtype="int64")
-    threshold = np.zeros((trees, width))
-    left = np.full((trees, width), -1, dtype="int64")
-    right = np.full((trees, width), -1, dtype="int64")
-    value = np.zeros((trees, width))
-    t, i = pdf["treeID"].to_numpy(), pdf["id"].to_numpy()
-    feature[t, i] = np.maximum(pdf["feature"].to_numpy(), 0)
-    threshold[t, i] = pdf["threshold"].fillna(0.0).to_numpy()
-    left[t, i] = pdf["left"].to_numpy()
-    right[t, i] = pdf["right"].to_numpy()
-    value[t, i] = pdf["value"].to_numpy()
-    weights = np.asarray(clf.treeWeights, dtype="float64")
-    return {"feature": feature, "threshold": threshold, "left": left, "right": right, "value": value, "weights": weights}
+def leaf_values(spark: SparkSession, model_path: str, model: PipelineModel) -> np.ndarray:
+    """Weighted value of every leaf: a row per tree, leaves from left to right.
 
+    The saved model's table of nodes numbers them in that order. The result is bounded by
+    the model's size (rounds x 64 leaves at depth 6), not by the data.
+    """
+    trees = model.stages[-1]
+    nodes = spark.read.parquet(f"{model_path.rstrip('/')}/stages/{len(model.stages) - 1}_{trees.uid}/data")
+    leaves = nodes.where("nodeData.leftChild < 0").groupBy("treeID")
+    leaves = leaves.agg(F.array_sort(F.collect_list(F.struct("nodeData.id", "nodeData.prediction"))).alias("leaves"))
+    found = {row["treeID"]: [leaf["prediction"] for leaf in row["leaves"]] for row in leaves.collect()}
+    values = np.zeros((len(found), max(map(len, found.values()))))
+    for tree, weight in enumerate(trees.treeWeights):
+        values[tree, : len(found[tree])] = np.array(found[tree]) * weight
+    return values
 
-def staged_margins(spark: SparkSession, arrays: dict[str, np.ndarray], features: Column) -> Column:
-    """For each row's feature array, the model margin after rounds 1, 2, ..., T."""
-    bc = spark.sparkContext.broadcast(arrays)
 
-    @F.pandas_udf("array<double>")
-    def margins(col: pd.Series) -> pd.Series:
-        a = bc.value
-        x = np.stack([np.asarray(v, dtype="float64") for v in col]) if len(col) else np.empty((0, 1))
-        n, trees = len(x), a["weights"].shape[0]
-        tree_idx = np.broadcast_to(np.arange(trees), (n, trees))
-        node = np.zeros((n, trees), dtype="int64")
-        rows = np.arange(n)[:, None]
-        for _ in range(64):
-            leaf = a["left"][tree_idx, node] < 0
-            if leaf.all():
-                break
-            go_left = x[rows, a["feature"][tree_idx, node]] <= a["threshold"][tree_idx, node]
-            nxt = np.where(go_left, a["left"][tree_idx, node], a["right"][tree_idx, node])
-            node = np.where(leaf, node, nxt)
-        cum = np.cumsum(a["value"][tree_idx, node] * a["weights"], axis=1)
-        return pd.Series(list(cum))
+def with_margins(spark: SparkSession, model_path: str, model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add ``margins``: the model's output for each row after rounds 1, 2, and so on."""
+    sent = spark.sparkContext.broadcast(leaf_values(spark, model_path, model))
 
-    return margins(features)
+    @F.pandas_udf("array<double>")
+    def added_up(leaves: pd.Series) -> pd.Series:
+        values = sent.value
+        reached = np.array(leaves.tolist(), dtype=int).reshape(-1, len(values))
+        return pd.Series(list(values[np.arange(len(values)), reached].cumsum(axis=1)))
+
+    trees = model.stages[-1]
+    placed = PipelineModel(model.stages[:-1]).transform(rows)
+    placed = trees.transform(placed, {trees.leafCol: "leaves"})
+    return placed.select(*rows.columns, added_up(vector_to_array("leaves")).alias("margins"))

@@ -7,9 +7,7 @@ repeated row once and leaves NULL scores out unless it says otherwise.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlens.operators import metrics as M
@@ -246,31 +244,32 @@ def approx_score_quantiles(
 
 
 def approx_roc_auc_binned(spark: SparkSession, base_dir: str, bins: int = 1000) -> DataFrame:
-    """ROC AUC per run from at most ``bins`` equal-frequency score bins.
+    """ROC AUC per run from ``bins`` equal-frequency score bins, half of them per label.
 
-    Bin edges are approximate quantiles per run (a small table collected once);
-    each score is placed by binary search in an Arrow batch. Ties inside a bin count
-    one half, so the error is at most half the largest bin's share of negatives.
+    One quantile sketch per label stands for its scores, a value for the middle of each
+    bin. The share of pairs of values in which the positive one is higher, ties counting
+    one half, is off by at most ``2 / bins + 1 / QUANTILE_ACCURACY`` for each label.
     """
     df = _distinct_scored(spark, base_dir)
-    probs = [i / bins for i in range(1, bins)]
-    edges_df = df.groupBy("run_name").agg(F.percentile_approx("score", probs, QUANTILE_ACCURACY).alias("edges"))
-    # One row per run, each at most ``bins - 1`` doubles.
-    edges = {r["run_name"]: np.unique(np.asarray(r["edges"], dtype="float64")) for r in edges_df.collect()}
-    bc = spark.sparkContext.broadcast(edges)
-
-    @F.pandas_udf("int")
-    def bin_of(run: pd.Series, score: pd.Series) -> pd.Series:
-        table = bc.value
-        out = np.zeros(len(score), dtype="int32")
-        for name in run.unique():
-            mask = (run == name).to_numpy()
-            out[mask] = np.searchsorted(table.get(name, np.empty(0)), score[mask].to_numpy(), side="left")
-        return pd.Series(out)
-
-    binned = df.withColumn("score", bin_of(F.col("run_name"), F.col("score")).cast("double"))
-    ranks = M.ranking_metrics(binned)
-    return ranks.select("run_name", "roc_auc", "positives", "negatives")
+    positive = F.col("label") == 1
+    middles = [(2 * i + 1) / bins for i in range(bins // 2)]
+
+    def sketch(rows: Column) -> Column:
+        return F.percentile_approx(F.when(rows, F.col("score")), middles, QUANTILE_ACCURACY)
+
+    runs = df.groupBy("run_name").agg(
+        sketch(positive).alias("_pos"),
+        sketch(~positive).alias("_neg"),
+        F.count_if(positive).alias("positives"),
+        F.count_if(~positive).alias("negatives"),
+    )
+    won = F.aggregate(
+        "_pos",
+        F.lit(0.0),
+        lambda total, p: total
+        + F.aggregate("_neg", F.lit(0.0), lambda own, n: own + F.when(p > n, 1.0).when(p == n, 0.5).otherwise(0.0)),
+    )
+    return runs.select("run_name", (won / (F.size("_pos") * F.size("_neg"))).alias("roc_auc"), "positives", "negatives")
 
 
 def epoch_loss_curve(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import any_null, threshold_label
 from fraudlens.models import supervised as S
+from fraudlens.models.gbt_trace import with_margins
 from fraudlens.operators import metrics as M
 from fraudlens.plans.message_jobs import latest_stored_transactions, rescore_online_store, score_request_bodies
 from fraudlens.plans.metric_reports import append_metrics
@@ -40,6 +41,7 @@ class TrainedRun:
     kind: str
     folder: str
     model: PipelineModel
+    rows: str
 
     @property
     def model_path(self) -> str:
@@ -54,20 +56,28 @@ def table_version(spark: SparkSession, base_dir: str) -> str:
     return f"{count}-{abs(checksum or 0) % 10**16}"
 
 
+def training_table(spark: SparkSession, version: str, base_dir: str) -> str:
+    """Path of the complete feature rows with their side of the split, written once a version."""
+    path = f"{shared_dir(spark).rstrip('/')}/models/rows-{version}"
+    if not path_exists(spark, path + "/_SUCCESS"):
+        holdout_feature_rows(spark, base_dir).write.mode("overwrite").parquet(path)
+    return path
+
+
 def fit(spark: SparkSession, base_dir: str, kind: str) -> TrainedRun:
     """The saved model ``kind`` for the present rows of ``card_tx``, trained if there is none.
 
-    A run's folder is named by model, parameters and table contents, and holds the feature
-    rows with their side of the split (``rows``), which training and scoring both read.
-    Parameters are written last, so a run that broke off is not taken for a finished one.
+    A run's folder is named by model, parameters and table contents. All models of one
+    table's contents train and are scored on the same stored feature rows. Parameters are
+    written last, so a run that broke off is not taken for a finished one.
     """
     settings = json.dumps(PARAMS[kind], sort_keys=True)
-    version = f"{kind}-{zlib.crc32(settings.encode()):08x}-{table_version(spark, base_dir)}"
-    folder = f"{shared_dir(spark).rstrip('/')}/models/{version}"
+    version = table_version(spark, base_dir)
+    rows = training_table(spark, version, base_dir)
+    folder = f"{shared_dir(spark).rstrip('/')}/models/{kind}-{zlib.crc32(settings.encode()):08x}-{version}"
     if path_exists(spark, folder + "/params/_SUCCESS"):
-        return TrainedRun(kind, folder, S.load(folder + "/model"))
-    holdout_feature_rows(spark, base_dir).write.mode("overwrite").parquet(folder + "/rows")
-    train = spark.read.parquet(folder + "/rows").where(~F.col("is_holdout"))
+        return TrainedRun(kind, folder, S.load(folder + "/model"), rows)
+    train = spark.read.parquet(rows).where(~F.col("is_holdout"))
     if kind == "mlp":
         model = S.train_network(train)
         losses = [(kind, i, "train_loss", float(v)) for i, v in enumerate(S.epoch_losses(model))]
@@ -80,12 +90,12 @@ def fit(spark: SparkSession, base_dir: str, kind: str) -> TrainedRun:
     spark.createDataFrame([(kind, settings)], "run_name string, params string").write.mode("overwrite").parquet(
         folder + "/params"
     )
-    return TrainedRun(kind, folder, model)
+    return TrainedRun(kind, folder, model, rows)
 
 
 def holdout_rows(spark: SparkSession, run: TrainedRun) -> DataFrame:
     """The feature rows held out of the run's training, repeated ones included."""
-    return spark.read.parquet(run.folder + "/rows").where(F.col("is_holdout"))
+    return spark.read.parquet(run.rows).where(F.col("is_holdout"))
 
 
 def holdout_scores(spark: SparkSession, run: TrainedRun) -> DataFrame:
@@ -241,20 +251,20 @@ def stream_score_trained_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def validation_curve(spark: SparkSession, base_dir: str, kind: str = "gbt_leafwise") -> DataFrame:
     """Holdout average precision of the model made of its first ``r`` trees, for
     every round ``r``; the last round equals the final model's ``pr_auc``."""
-    from fraudlens.models.gbt_trace import staged_margins, tree_arrays
-    from fraudlens.operators.prep import feature_arrays
-
     run = fit(spark, base_dir, kind)
-    arrays = tree_arrays(spark, run.model_path, run.model)
-    doubles, _ = feature_arrays()
     hold = holdout_rows(spark, run)
-    staged = hold.select("tx_id", "Class", staged_margins(spark, arrays, doubles).alias("_m"))
-    per_round = staged.select("tx_id", "Class", F.posexplode("_m").alias("_i", "_margin"))
-    # Copies of a transaction count once, with their highest score, as in the
-    # trainer's own holdout metrics.
-    per_tx = per_round.groupBy("tx_id", "_i").agg(F.first("Class").alias("label"), F.max("_margin").alias("_margin"))
-    scored = per_tx.select(
-        (F.col("_i") + 1).cast("int").alias("round"), "label", (F.lit(2.0) * F.col("_margin")).alias("score")
+
+    def by_round(rows: DataFrame) -> DataFrame:
+        staged = with_margins(spark, run.model_path, run.model, rows)
+        return staged.select("tx_id", F.col("Class").alias("label"), F.posexplode("margins").alias("place", "margin"))
+
+    # Copies of a transaction count once, with their highest score, as in the trainer's own
+    # holdout metrics. Only those few rows are shuffled once a round.
+    repeated = hold.groupBy("tx_id").count().where("count > 1").select("tx_id")
+    merged = by_round(hold.join(repeated, "tx_id", "left_semi")).groupBy("tx_id", "place")
+    merged = merged.agg(F.first("label").alias("label"), F.max("margin").alias("margin"))
+    scored = by_round(hold.join(repeated, "tx_id", "left_anti")).unionByName(merged).select(
+        (F.col("place") + 1).alias("round"), "label", (F.lit(2.0) * F.col("margin")).alias("score")
     )
     return M.ranking_metrics(scored, ["round"]).select("round", "pr_auc")
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from fraudlens.models import autoencoder as AE
 from fraudlens.models import supervised as S
-from fraudlens.models.gbt_trace import staged_margins, tree_arrays
-from fraudlens.operators.prep import feature_arrays
+from fraudlens.models.gbt_trace import with_margins
 from fraudlens.schema import MODEL_INPUTS
 
 
@@ -53,18 +53,21 @@ def small_training_table(spark):
     return spark.createDataFrame(data, f"tx_id long, Class int, {cols}")
 
 
-def test_staged_margins_end_at_the_model_margin(spark, small_training_table, tmp_path):
+def test_margins_of_every_round(spark, small_training_table, tmp_path):
     model = S.train_gbt(small_training_table, {"maxIter": 5, "maxDepth": 3, "stepSize": 0.3})
     path = str(tmp_path / "gbt")
     S.save(model, path)
-    arrays = tree_arrays(spark, path, model)
-    doubles, _ = feature_arrays()
-    scored = S.score(model, small_training_table).select(
-        "tx_id", "log_odds", staged_margins(spark, arrays, doubles).alias("m")
-    )
-    for r in scored.collect():
-        assert len(r["m"]) == 5
-        assert np.isclose(2.0 * r["m"][-1], r["log_odds"], atol=1e-9)
+    staged = with_margins(spark, path, model, small_training_table).select("tx_id", "margins")
+    rows = S.score(model, small_training_table).join(staged, "tx_id").collect()
+    trees = model.stages[-1].trees
+    assert len(rows) == 300
+    for r in rows:
+        assert len(r["margins"]) == 5
+        assert np.isclose(2.0 * r["margins"][-1], r["log_odds"], atol=1e-9)
+    for r in rows[:20]:
+        inputs = Vectors.dense([r[c] for c in MODEL_INPUTS])
+        by_tree = [tree.predict(inputs) * weight for tree, weight in zip(trees, model.stages[-1].treeWeights)]
+        assert np.allclose(r["margins"], np.cumsum(by_tree), atol=1e-9)
 
 
 def test_saved_model_scores_identically(spark, small_training_table, tmp_path):
