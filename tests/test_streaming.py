@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fraudlens.plans import message_jobs as mj
 from fraudlens.operators.features import single_row_features
 from fraudlens.plans import stream_jobs as sj
+from fraudlens.schema import FIELDS
 from fraudlens.sources import online_store as store
 from fraudlens.sources.deliveries import file_deliveries
 from fraudlens.sources.tables import deliveries, online_store_snapshot
@@ -48,3 +49,20 @@ def test_restart_adds_nothing(spark, data_root, tmp_path):
     assert first <= second == third
     log = read_score_log(spark, out)
     assert log.count() == log.select("tx_uid").distinct().count()
+
+
+def test_store_skips_keys_of_the_same_day_and_those_without_a_time(spark, tmp_path):
+    path = str(tmp_path / "store")
+
+    def rows(*pairs):
+        made = spark.createDataFrame(pairs, "tx_uid string, Time double")
+        return made.select("tx_uid", "Time", *[F.lit(1.0).alias(f) for f in FIELDS if f != "Time"])
+
+    day = 86_400.0
+    store.load_snapshot(rows(("a", 3 * day), ("b", None), ("far", 1e300), ("early", -5.0)), path)
+    batch = rows(("a", 3 * day), ("b", 4 * day), ("far", 1e300), ("early", -5.0), ("new", 4 * day), ("new", 4 * day))
+    assert [r["tx_uid"] for r in store.append_new(spark, batch, path).collect()] == ["new"]
+    assert store.append_new(spark, batch, path).count() == 0
+    assert store.read_store(spark, path).count() == 5
+    # An append reads its own days and the partition without one.
+    assert {r["tx_uid"] for r in store.read_store(spark, path, [4]).collect()} == {"b", "far", "early", "new"}
