@@ -50,7 +50,7 @@ def _benchmark_windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator
                         out["item"].append(items[row])
                         out["n"].append(n)
                         out["hash"].append(int(found[i].view(np.int64)))
-                        out["words"].append(b" ".join(_words_of(data, start[:b], int(a) + i, n)))
+                        out["words"].append(b" ".join(_words_of(data, start, int(a) + i, n)))
         types = {"item": pa.string(), "n": pa.int32(), "hash": pa.int64(), "words": pa.binary()}
         yield pa.RecordBatch.from_arrays([pa.array(out[k], t) for k, t in types.items()], list(types))
 
