@@ -82,13 +82,13 @@ def _scan(batches: Iterator[pa.RecordBatch], windows) -> Iterator[pa.RecordBatch
                 found, whole = hashing.windows(words, bounds, n)
                 maybe = np.flatnonzero(seen[found >> np.uint64(64 - _FILTER_BITS)] & whole)
                 rows = np.searchsorted(bounds, maybe, side="right") - 1
-                last: dict[tuple[int, str], dict] = {}
+                last: dict[tuple[int, str | None], dict] = {}
                 for i, row, key in zip(maybe.tolist(), rows.tolist(), found[maybe].view(np.int64).tolist()):
                     if key not in lookup.items:
                         continue
                     text = b" ".join(_words_of(data, start, i, n))
                     at = i - int(bounds[row])
-                    for item in {x for words_, items in lookup.items[key] if words_ == text for x in items}:
+                    for item in {x for words_, items in lookup.items[key] if words_ == text for x in items or [None]}:
                         before = last.get((row, item))
                         if before is not None and at <= before["stop"]:
                             before["stop"] = at + n
@@ -116,13 +116,12 @@ def benchmark_hits(
     characters beyond ASCII, with A-Z in lower case. A window is ``window_words``
     consecutive words of an item, or the whole item if it has fewer. Returns a row per
     document: ``doc_id``, ``n_words`` and ``hits``, an array of word ranges (``start``,
-    ``stop``, ``item`` as text). Null and empty texts have no words and no windows.
+    ``stop``, ``item`` as text, null for items without an id). Null and empty texts have no words and no windows.
     With ``keep``, a named column of ``docs``, that column takes the place of ``doc_id``.
     """
     spark = docs.sparkSession
     windows = store(
         benchmark.select(F.col("item_id").cast("string"), "text")
-        .where("item_id is not null")
         .mapInArrow(partial(_benchmark_windows, size=window_words), "item string, n int, hash bigint, words binary")
         .groupBy("n", "hash", "words")
         .agg(F.array_sort(F.collect_set("item")).alias("items")),
@@ -164,7 +163,7 @@ def contamination(
     """Which documents hold benchmark text, and how much.
 
     Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside a benchmark window),
-    ``items`` (ids found, sorted as text), ``hits`` and ``contaminated`` (``n_hit`` is
+    ``items`` (ids found, sorted as text; items without an id count in ``n_hit`` only), ``hits`` and ``contaminated`` (``n_hit`` is
     above 0 and at least ``min_share`` of the words). ``keep`` is as in ``benchmark_hits``.
     """
     found = benchmark_hits(docs, benchmark, window_words, keep)
@@ -172,7 +171,7 @@ def contamination(
         found.columns[0],
         "n_words",
         covered_words(F.col("hits")).alias("n_hit"),
-        F.array_sort(F.array_distinct(F.transform("hits", lambda hit: hit["item"]))).alias("items"),
+        F.array_sort(F.array_distinct(F.array_compact(F.transform("hits", lambda hit: hit["item"])))).alias("items"),
         "hits",
     ).withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(min_share) * F.col("n_words")))
 
