@@ -113,8 +113,9 @@ def language_prototypes(labelled: DataFrame) -> dict[str, list[float]]:
 def _predict(batches: Iterator[pa.RecordBatch], prototypes: dict[str, list[float]]) -> Iterator[pa.RecordBatch]:
     names, matrix = list(prototypes), np.array(list(prototypes.values())).reshape(len(prototypes), DIMENSIONS)
     for batch in batches:
-        langs, scores = [], []
+        langs, scores, lettered = [], [], []
         for profile in _profiles(batch.column(1)):
+            lettered.append(profile is not None)
             if profile is None or not names:
                 langs.append(UNDETERMINED)
                 scores.append(0.0)
@@ -124,14 +125,14 @@ def _predict(batches: Iterator[pa.RecordBatch], prototypes: dict[str, list[float
             langs.append(names[best])
             scores.append(float(np.clip((1 + cosines[best]) / 2, 0, 1)))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-            [batch.schema.names[0], "lang_pred", "score"],
+            [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(lettered, pa.bool_())],
+            [batch.schema.names[0], "lang_pred", "score", "has_letter"],
         )
 
 
 def _identified(rows: DataFrame, prototypes: dict[str, list[float]]) -> DataFrame:
-    """The first column of ``rows``, kept as it is, with the language of the second."""
-    schema = StructType([rows.schema[0]]).add("lang_pred", "string").add("score", "double")
+    """The first column of ``rows``, kept as it is, with the language of the second and whether that has a letter."""
+    schema = StructType([rows.schema[0]]).add("lang_pred", "string").add("score", "double").add("has_letter", "boolean")
     return rows.mapInArrow(partial(_predict, prototypes=prototypes), schema)
 
 
@@ -142,7 +143,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, list[float]]) -> D
     ``lang_pred`` and ``score``. Texts that are null or have no letter are ``und`` with
     score 0, as are all texts without a prototype; ties go to the first name.
     """
-    return _identified(docs.select("doc_id", "text"), prototypes)
+    return _identified(docs.select("doc_id", "text"), prototypes).drop("has_letter")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,10 +157,11 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def in_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """``docs`` without those that have no letter to tell a language by; ``lang`` is filled in.
 
-    Every row is judged by its own text, also if its id is missing or repeated.
+    Every row is judged by its own text, also if its id is missing or repeated. Where no
+    row names its language there is none to compare with, and ``lang`` becomes ``und``.
     """
     found = _identified(docs.select(whole_row(docs), "text"), language_prototypes(docs))
     lang = F.coalesce(F.col("row.lang"), "lang_pred").alias("lang")
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(
+    return found.where("has_letter").select(
         *[lang if name == "lang" else F.col("row")[name].alias(name) for name in docs.columns]
     )
