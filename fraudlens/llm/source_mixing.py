@@ -4,7 +4,8 @@ A mix is a row of slots. The golden-ratio sequence gives each slot a point betwe
 1, and the sources' cumulative targets say whose slot it is, so every stretch of the mix
 is close to the targets. The shuffled documents of a source, laid end to end, are cut into
 blocks of equal length; the source's slots take them in turn and begin again after the
-last one.
+last one. A source whose target fills few slots is cut into finer blocks instead, which lie
+at even distances over the whole mix.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from fraudlens.session import read_table
 
 #: Slots of a mix; a source's share is met to within a few of them.
 SLOTS = 1 << 16
+#: A source that would get fewer slots than this has up to so many finer blocks of its own.
+LEAST_SLOTS = 1 << 10
 MAX_REPEATS = 3
 GOLDEN = 0.6180339887498949
 #: Documents of one running sum, about.
@@ -78,6 +81,17 @@ def schedule(spark: SparkSession, targets: list[float], slots: int = SLOTS) -> D
     return drawn.withColumn("turn", turn)
 
 
+def fine_schedule(spark: SparkSession, turns: dict[int, int], slots: int) -> DataFrame:
+    """Evenly spaced turns of small sources, as ``schedule`` gives them for the others.
+
+    ``turns`` is the number of turns by source; each source begins at a point of its own.
+    """
+    rows = [(source, count, (source + 1) * GOLDEN % 1) for source, count in turns.items()]
+    table = spark.createDataFrame(rows, "source_no int, count long, shift double")
+    table = table.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1)).alias("turn"))
+    return table.select(F.expr(f"cast(floor((turn + shift) * {slots}L / count) as bigint)").alias("slot"), "source_no", "turn")
+
+
 def mix_sources(docs: DataFrame, slots: int = SLOTS, seed: int = 17, weights: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
     """How many words of each document a mix of all sources takes.
 
@@ -100,14 +114,19 @@ def mix_sources(docs: DataFrame, slots: int = SLOTS, seed: int = 17, weights: tu
     targets = target_sizes(sizes, [weights[i % len(weights)] for i in range(len(sizes))])
     slots = max(1, min(slots, round(sum(targets))))  # a slot takes a word or more
     block = max(1.0, sum(targets) / slots)
+    fine = {i: max(1, min(LEAST_SLOTS, round(t))) for i, t in enumerate(targets) if 0 < t < LEAST_SLOTS * block}
+    large = [0.0 if i in fine else target for i, target in enumerate(targets)]
+    main_slots = round(sum(large) / block)
+    blocks = [size / (targets[i] / fine[i] if i in fine else block) for i, size in enumerate(sizes)]
     table = spark.createDataFrame(
-        [(i, row["source"], row["size"], targets[i], max(1, round(row["size"] / block))) for i, row in enumerate(sources)],
+        [(i, row["source"], row["size"], targets[i], max(1, round(blocks[i]))) for i, row in enumerate(sources)],
         "source_no int, named string, source_size long, target double, blocks long",
     )
     lined = sized.join(F.broadcast(table), sized.source.eqNullSafe(table.named)).drop("named")
     lined = store(_in_line(lined, seed), "line")
     uses = (
-        schedule(spark, targets, slots)
+        schedule(spark, large, main_slots)
+        .unionByName(fine_schedule(spark, fine, main_slots or slots))
         .join(F.broadcast(table.select("source_no", "blocks")), "source_no")
         .groupBy("source_no", F.expr("turn % blocks").alias("block"))
         .agg(F.least(F.count("*"), F.lit(MAX_REPEATS)).alias("uses"), F.min("slot").alias("first_slot"))
