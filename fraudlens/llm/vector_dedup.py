@@ -26,22 +26,16 @@ TRAIN_VECTORS = 8_000
 ITERATIONS = 25
 #: Chance that a pair just at the threshold shares no key.
 MISS = 1e-4
+#: Bits that the agreement of close pairs is measured on.
+MEASURED_BITS = 1024
+#: Work to put a vector into a table, in comparisons of two vectors.
+ENTRY_WORK = 50
 #: Buckets beyond this size are compared in blocks of about so many vectors.
 BLOCK = 1_000
 #: Groups up to this size are compared together, larger ones by themselves.
 SMALL = 48
 
 
-def table_shape(count: int, min_cosine: float) -> tuple[int, int]:
-    """Bits a key, so that a bucket holds a few unrelated vectors, and number of tables.
-
-    A random half-space parts two vectors with a chance of their angle over pi.
-    """
-    bits = min(max(math.ceil(math.log2(max(count, 2))) - 2, 8), 30)
-    same = (1 - math.acos(min_cosine) / math.pi) ** bits
-    return bits, math.ceil(math.log(MISS) / math.log1p(-same))
-
-
 def learn_rotations(sample: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Projections (a column a bit) and the value that splits each bit's data in half.
 
@@ -61,6 +55,56 @@ def learn_rotations(sample: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarr
     return projections, np.median(sample @ projections, axis=0)
 
 
+def threshold_pairs(sample: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of unit vectors with a cosine of ``min_cosine``, one for each vector of the sample.
+
+    The second vector lies from the first one in a random direction, then in the direction
+    of another vector of the sample.
+    """
+    rng = np.random.default_rng(5)
+    for step in (rng.normal(size=sample.shape), sample[rng.permutation(len(sample))]):
+        step = step - np.einsum("ij,ij->i", step, sample)[:, None] * sample
+        length = np.linalg.norm(step, axis=1)
+        good = length > 1e-6
+        step = step[good] / length[good, None]
+        yield sample[good], min_cosine * sample[good] + math.sqrt(max(0.0, 1 - min_cosine**2)) * step
+
+
+def table_shape(count: int, sample: np.ndarray, min_cosine: float) -> tuple[int, int]:
+    """Bits a key and number of tables that find pairs at the threshold with the least work.
+
+    How often the bits of such pairs agree is measured: the more the data lie to one side
+    of the origin, the more often planes through their middle part close vectors.
+    """
+    projections, middle = learn_rotations(sample, MEASURED_BITS)
+    kinds = [
+        ((a @ projections > middle) == (b @ projections > middle)).mean(axis=1)
+        for a, b in threshold_pairs(sample, min_cosine)
+        if len(a)
+    ]
+    if not kinds:  # a line has no other directions
+        kinds = [np.full(1, 1 - math.acos(min_cosine) / math.pi)]
+    best = None
+    for bits in range(1, min(max(math.ceil(math.log2(max(count, 2))) - 2, 8), 30) + 1):
+        tables = max(_tables(agree**bits) for agree in kinds)
+        work = tables * (ENTRY_WORK + tables / 4 + count / 2**bits)
+        if best is None or work < best[0]:
+            best = work, bits, tables
+    return best[1:]
+
+
+def _tables(same: np.ndarray) -> int:
+    """Tables until a share of ``MISS`` of the pairs is left, by each pair's chance to share a key."""
+    missed = lambda tables: np.exp(tables * np.log1p(-np.minimum(same, 1 - 1e-12))).mean()
+    low, high = 0, 1
+    while missed(high) > MISS:
+        low, high = high, 2 * high
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if missed(middle) > MISS else (low, middle)
+    return high
+
+
 def _unit(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows with a usable vector, and those vectors at length 1."""
     lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
@@ -185,7 +229,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95) -> Data
         )
     classes = vectors.where("embedding is not null").groupBy("embedding")
     classes = store(classes.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    bits, tables = table_shape(classes.count(), min_cosine)
+    bits, tables = table_shape(classes.count(), unit, min_cosine)
     sent = spark.sparkContext.broadcast(learn_rotations(unit, bits * tables))
     coded = store(
         classes.select("id", "copies", "embedding").mapInArrow(

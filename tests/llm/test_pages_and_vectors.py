@@ -88,3 +88,17 @@ def test_vector_links_match_all_pairs(spark):
     assert (got["component_id"][: len(unit)].to_numpy() == root).mean() >= 0.99
     assert (got["n_links"][len(unit) :] == 0).all() and got["kept"][len(unit) :].all()
     assert near_duplicate_vectors(frame.limit(0)).isEmpty()
+
+
+def test_vectors_with_a_common_mean_are_linked(spark):
+    rng = np.random.default_rng(10)
+    rest = rng.normal(size=(2000, 64))
+    rest = np.vstack([rest, 0.78 * rest[:1000] + 0.626 * rng.normal(size=(1000, 64))])
+    vectors = 0.2**0.5 * rest / np.linalg.norm(rest, axis=1, keepdims=True)
+    vectors[:, 0] += 0.8**0.5
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert links.sum() > 500
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = near_duplicate_vectors(frame).orderBy("vec_id").toPandas()["n_links"]
+    assert got.sum() >= 0.998 * links.sum()
