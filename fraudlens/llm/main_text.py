@@ -9,6 +9,7 @@ navigation, notices, forms, adverts or comments have no length.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -31,12 +32,13 @@ _HIDDEN = re.compile(
 _TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _NOISE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal"
+    r"(?:(?:site|page|main|top|bottom|left|right|primary|secondary|global)[_-])?(?:(?:ads?|adverts?|advertisement|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal"
     r"|nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead|complementary|contentinfo|search|comments?|respon[ds]\w*"
-    r"|replies|disqus|share|sharing|social|related|recommend\w*|newsletter|subscribe|signup|login|pagination|pager)(?:$|[\s_-])",
+    r"|replies|disqus|share|sharing|social|related|recommend\w*|newsletter|subscribe|signup|login|pagination|pager)"
+    r"(?:[_-](?=.)|$))+(?:(?:area|list|box|bar|block|container|wrapper|section|inner|links?|buttons?|left|right|top|bottom|\d+)(?:[_-](?=.)|$))*",
     re.I,
 )
-_DROPPED = frozenset("nav footer aside form menu dialog".split())
+_DROPPED = frozenset("nav footer aside menu dialog".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike"
     " strong sub sup time tt u var wbr".split()
@@ -47,59 +49,80 @@ _MAIN = frozenset(("article", "main"))
 _OPEN_ENDED = frozenset("p li dt dd tr td th option".split())
 
 
-def _is_noise(name: str, attributes: str, inside_main: bool) -> bool:
-    if name in _DROPPED or (name == "header" and not inside_main):
-        return True
+def _is_noise(name: str, attributes: str) -> bool:
     if name in ("body", "html", "main"):
         return False
-    return any(_NOISE.search(a or b or c) for a, b, c in _NAMED.findall(attributes))
+    names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).split()
+    return name == "form" or any(map(_NOISE.fullmatch, names))
 
 
-def page_lines(html: str) -> list[tuple[str, bool]]:
-    """The lines of a page, each with whether it lies in an article or main element."""
-    lines: list[tuple[str, bool]] = []
-    stack: list[tuple[str, bool]] = []  # open elements, and whether each begins a dropped part
-    noise, depth, parts, at = 0, 0, [], 0
-    html = _HIDDEN.sub(" ", html)
-
-    def end_line() -> None:
-        lines.append((" ".join(unescape("".join(parts)).split()), depth > 0))
-        parts.clear()
+def page_lines(html: str) -> list[tuple[str, tuple[int, ...]]]:
+    """The lines of a page, each with the article and main elements it lies in.
 
+    A part that only its name or a form tag marks as noise stays if it holds an article
+    or, with no article text beside it, most of the page's text.
+    """
+    pieces: list[tuple[str | None, tuple[int, ...], tuple[int, ...]]] = []  # None ends a line
+    stack: list[tuple[str, tuple]] = []  # open elements, and what held before each
+    hidden, named, marked, at = False, (), (), 0
+    holders: set[int] = set()
+    html = _HIDDEN.sub(" ", html)
     for tag in _TAG.finditer(html):
-        if not noise:
-            parts.append(html[at : tag.start()])
-        at = tag.end()
         closing, name = tag[1] == "/", tag[2].lower()
-        if name == "br" and not noise:
-            parts.append(" ")
-        if name not in _INLINE and name != "br" and not noise:
-            end_line()
+        if not hidden:
+            pieces.append((html[at : tag.start()], named, marked))
+            if name == "br":
+                pieces.append((" ", named, marked))
+            elif name not in _INLINE:
+                pieces.append((None, named, marked))
+        at = tag.end()
         if name in _VOID:
             continue
         if not closing:
             if name in _OPEN_ENDED and stack and stack[-1][0] == name:
-                noise -= stack.pop()[1]
-            dropped = _is_noise(name, tag[3], depth > 0)
-            stack.append((name, dropped))
-            noise += dropped
-            depth += name in _MAIN and not noise
+                hidden, named, marked = stack.pop()[1]
+            stack.append((name, (hidden, named, marked)))
+            if name in _DROPPED or (name == "header" and not marked):
+                hidden = True
+            elif (marked or name not in _MAIN) and _is_noise(name, tag[3]):
+                named += (at,)
+            if name in _MAIN and not hidden:
+                if not marked:
+                    holders.update(named)
+                marked += (at,)
         elif any(name == open_[0] for open_ in stack):
             while stack:
-                last, dropped = stack.pop()
-                depth -= last in _MAIN and not noise
-                noise -= dropped
+                last, (hidden, named, marked) = stack.pop()
                 if last == name:
                     break
-    if not noise:
-        parts.append(html[at:])
-        end_line()
+    if not hidden:
+        pieces += [(html[at:], named, marked), (None, named, marked)]
+    sizes: Counter[int] = Counter()
+    articles: Counter[int] = Counter()
+    for text, inside, around in pieces:
+        for part in (0, *inside):
+            sizes[part] += len((text or "").strip())
+            articles[part] += len((text or "").strip()) if around else 0
+    dropped = {
+        part
+        for part, size in sizes.items()
+        if part and part not in holders and (2 * size <= sizes[0] or articles[part] < articles[0])
+    }
+    lines, parts = [], []
+    for text, inside, around in pieces:
+        if not dropped.isdisjoint(inside):
+            continue
+        if text is not None:
+            parts.append(text)
+            continue
+        lines.append((" ".join(unescape("".join(parts)).split()), around))
+        parts.clear()
     return lines
 
 
 def main_text(html: str | None) -> str:
     """The text between surges and dives of the page's line-block distribution."""
-    lines = page_lines(html or "")
+    lines = [(text, bool(around)) for text, around in page_lines(html or "")]
     if any(inside and text for text, inside in lines):
         # An article's own blank lines don't part it; all around it has no length.
         lines = [(text if inside else "", inside) for text, inside in lines if text or not inside]

@@ -37,6 +37,14 @@ def test_unmarked_text_stands_out():
     assert main_text(page) == f"Harbour {PARAGRAPH.strip()} {PARAGRAPH.strip()}"
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "sidebar", "post no-comments"])
+def test_names_of_wrappers_drop_nothing(name):
+    text = PARAGRAPH.strip()
+    article = f'<article class="{name}"><h1 class="entry-header">Harbour</h1><p>{text}</p></article>'
+    assert main_text(f'<div class="{name}">{article}</div><div class="main-sidebar">Links</div>') == f"Harbour {text}"
+    assert main_text(f'<div class="{name}"><p>{text}</p></div><div class="ad-box">Buy</div>') == text
+
+
 def test_page_table(spark):
     rows = [(1, "u", "<p>é</p>", 5), (2, None, None, 5), (2, None, None, 5)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int")
