@@ -3,13 +3,14 @@
 Markup is stripped so that every block element stands on lines of its own. The text
 lengths of a few lines in a row are summed; where the sums surge from nothing the main
 text begins, where they dive back to nothing it ends. Parts that markup names as
-navigation, notices, forms, adverts or comments have no length.
+navigation, notices, forms, adverts or comments have no length. Article elements are a
+hint: the lines of each have a distribution of their own.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -23,6 +24,8 @@ from fraudlens.session import read_table
 WINDOW = 4
 #: A stretch of text counts from this share of the longest one on.
 LEAST_SHARE = 0.3
+#: A shorter one counts if fewer blank lines part it from one that does; twice as many in an article.
+NEAR = 8
 
 _HIDDEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|head|title|select|textarea|button)"
@@ -120,27 +123,43 @@ def page_lines(html: str) -> list[tuple[str, tuple[int, ...]]]:
     return lines
 
 
-def main_text(html: str | None) -> str:
-    """The text between surges and dives of the page's line-block distribution."""
-    lines = [(text, bool(around)) for text, around in page_lines(html or "")]
-    if any(inside and text for text, inside in lines):
-        # An article's own blank lines don't part it; all around it has no length.
-        lines = [(text if inside else "", inside) for text, inside in lines if text or not inside]
-    lengths = [len(text) for text, _ in lines]
+def _stretches(lengths: list[int]) -> list[tuple[int, int]]:
+    """Where the sums of ``WINDOW`` lines surge from nothing and dive back."""
     sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lengths))]
-    stretches: list[tuple[int, int]] = []
+    found: list[tuple[int, int]] = []
     surge = None
     for i, total in enumerate([*sums, 0]):
         if total and surge is None:
             surge = i
         elif not total and surge is not None:
-            stretches.append((surge, i))
+            found.append((surge, i))
             surge = None
-    sizes = [sum(lengths[a:b]) for a, b in stretches]
-    least = LEAST_SHARE * max(sizes, default=0)
-    return " ".join(
-        text for (a, b), size in zip(stretches, sizes) if size >= least for text, _ in lines[a:b] if text
-    )
+    return found
+
+
+def main_text(html: str | None) -> str:
+    """The text between surges and dives of the page's line-block distribution."""
+    lines = page_lines(html or "")
+    own: dict[tuple[int, ...], list[int]] = defaultdict(list)
+    for i, (_, around) in enumerate(lines):
+        own[around].append(i)
+    found = []
+    for around, rows in own.items():
+        lengths = [len(lines[i][0]) for i in rows]
+        found.append((around, rows, [(a, b, sum(lengths[a:b])) for a, b in _stretches(lengths)]))
+    longest, main = max(((size, around) for around, _, parts in found for *_, size in parts), default=(0, ()))
+    kept: list[int] = []
+    for around, rows, parts in found:
+        # What stands around the main article in the same marked element, such as a heading, belongs to it.
+        holds_main = bool(around) and around != main and main[: len(around)] == around
+        good = [holds_main or size >= LEAST_SHARE * longest for *_, size in parts]
+        near = NEAR * (2 if around else 1)
+        for order in (range(1, len(parts)), range(len(parts) - 1, 0, -1)):
+            for i in order:
+                if parts[i][0] + WINDOW - 1 - parts[i - 1][1] < near:
+                    good[i - 1] = good[i] = good[i - 1] or good[i]
+        kept += [i for (a, b, _), keep in zip(parts, good) if keep for i in rows[a:b]]
+    return " ".join(lines[i][0] for i in sorted(kept) if lines[i][0])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,8 +177,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. Returns
     ``page_id``, ``url``, ``text`` (blocks joined by one space) and ``n_chars`` (its
     code points). A page that is null, empty or has no text outside menus and the like
-    gives an empty text. Where no article or main element is marked, stretches of text
-    much shorter than the longest one are left out.
+    gives an empty text. Stretches of text much shorter than the longest one are left out
+    unless they lie next to one that stays.
     """
     return pages.select("page_id", "url", "html").mapInArrow(
         _extract, "page_id bigint, url string, text string, n_chars bigint"

@@ -37,6 +37,15 @@ def test_unmarked_text_stands_out():
     assert main_text(page) == f"Harbour {PARAGRAPH.strip()} {PARAGRAPH.strip()}"
 
 
+def test_short_sections_and_article_cards():
+    text = PARAGRAPH.strip()
+    sections = f"<div><div><p>{text}</p></div></div><div><div><p>Boats left.</p></div></div>"
+    cards = "<article><h3>Other news</h3><p>Read on.</p></article>" * 3
+    assert main_text(f"<body>{sections}</body>") == f"{text} Boats left."
+    assert main_text(f"<body><div>{sections}</div><div>{cards}</div></body>") == f"{text} Boats left."
+    assert main_text(f"<main><h1>Harbour</h1><article>{sections}</article></main>") == f"Harbour {text} Boats left."
+
+
 @pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "sidebar", "post no-comments"])
 def test_names_of_wrappers_drop_nothing(name):
     text = PARAGRAPH.strip()
