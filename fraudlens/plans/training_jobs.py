@@ -5,9 +5,9 @@ Each job writes under its own run folder in the shared folder: the fitted pipeli
 per-epoch training loss (``losses``). Holdout metrics are appended to the metrics
 table (``metrics``), unprefixed and tagged ``final``.
 
-A holdout transaction exported more than once has one feature row per copy (their
-rolling features differ); it is reported once, with the highest score among its
-copies, and the metrics count each transaction once.
+A holdout transaction exported more than once has one feature row per copy, as their
+rolling features differ. The leaf-wise trainer reports and counts every such row. The other
+two report a transaction once, with the highest score among its copies.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import any_null, threshold_label
 from fraudlens.models import supervised as S
-from fraudlens.models.gbt_trace import with_margins
 from fraudlens.operators import metrics as M
 from fraudlens.plans.message_jobs import latest_stored_transactions, rescore_online_store, score_request_bodies
 from fraudlens.plans.metric_reports import append_metrics
@@ -79,11 +78,13 @@ def fit(spark: SparkSession, base_dir: str, kind: str) -> TrainedRun:
         return TrainedRun(kind, folder, S.load(folder + "/model"), rows)
     train = spark.read.parquet(rows).where(~F.col("is_holdout"))
     if kind == "mlp":
-        model = S.train_network(train)
-        losses = [(kind, i, "train_loss", float(v)) for i, v in enumerate(S.epoch_losses(model))]
+        model, losses = S.train_network(train)
+        losses = [(kind, i, "train_loss", float(v)) for i, v in enumerate(losses)]
         spark.createDataFrame(losses, "run_name string, epoch int, metric string, value double").write.mode(
             "overwrite"
         ).parquet(folder + "/losses")
+    elif kind == "gbt_leafwise":
+        model = S.train_leafwise(train)
     else:
         model = S.train_gbt(train, PARAMS[kind])
     S.save(model, folder + "/model")
@@ -99,12 +100,12 @@ def holdout_rows(spark: SparkSession, run: TrainedRun) -> DataFrame:
 
 
 def holdout_scores(spark: SparkSession, run: TrainedRun) -> DataFrame:
-    """One row per holdout transaction: ``tx_id``, ``Class``, ``score``, ``predicted``."""
+    """Holdout rows with ``tx_id``, ``Class``, ``score``, ``predicted``; see above for copies."""
     rule = RULES[run.kind]
-    hold = holdout_rows(spark, run)
-    scored = S.score(run.model, hold).withColumn("score", F.col(rule["score"]))
-    per_tx = scored.groupBy("tx_id").agg(F.first("Class").alias("Class"), F.max("score").alias("score"))
-    return per_tx.select(
+    scored = S.score(run.model, holdout_rows(spark, run)).withColumn("score", F.col(rule["score"]))
+    if run.kind != "gbt_leafwise":
+        scored = scored.groupBy("tx_id").agg(F.first("Class").alias("Class"), F.max("score").alias("score"))
+    return scored.select(
         "tx_id",
         F.col("Class").cast("int"),
         "score",
@@ -154,18 +155,23 @@ def predict_holdout_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_save_and_reload(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scores of the network in memory against the same model loaded in a new session.
+    """Scores of a network fitted here against the same model loaded in a new session.
 
     Its one artifact holds the scaler, the feature order and the weights.
     """
-    run = fit(spark, base_dir, "mlp")
-    before = S.score(run.model, holdout_rows(spark, run)).groupBy("tx_id").agg(F.max("probability").alias("score_before"))
+    rows = training_table(spark, table_version(spark, base_dir), base_dir)
+    model, _ = S.train_network(spark.read.parquet(rows).where("not is_holdout"))
+    folder = new_run_dir(spark, "reloaded")
+    S.save(model, folder + "/model")
     other = spark.newSession()
-    reloaded = PipelineModel.read().session(other).load(run.model_path)
-    after = S.score(reloaded, holdout_rows(other, run)).groupBy("tx_id").agg(F.max("probability").alias("score_after"))
-    path = new_run_dir(spark, "reloaded") + "/scores"
-    after.write.parquet(path)
-    return before.join(spark.read.parquet(path), "tx_id", "inner")
+    reloaded = PipelineModel.read().session(other).load(folder + "/model")
+
+    def scores(session: SparkSession, fitted: PipelineModel, name: str) -> DataFrame:
+        hold = session.read.parquet(rows).where("is_holdout")
+        return S.score(fitted, hold).groupBy("tx_id").agg(F.max("probability").alias(name))
+
+    scores(other, reloaded, "score_after").write.parquet(folder + "/scores")
+    return scores(spark, model, "score_before").join(spark.read.parquet(folder + "/scores"), "tx_id", "inner")
 
 
 def model_scorer(model: PipelineModel, threshold: float = SERVING_THRESHOLD):
@@ -248,27 +254,12 @@ def stream_score_trained_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_score_log(spark, out).select("tx_uid", "fraud_risk_score", "fraud_label")
 
 
-def validation_curve(spark: SparkSession, base_dir: str, kind: str = "gbt_leafwise") -> DataFrame:
-    """Holdout average precision of the model made of its first ``r`` trees, for
-    every round ``r``; the last round equals the final model's ``pr_auc``."""
-    run = fit(spark, base_dir, kind)
-    hold = holdout_rows(spark, run)
-
-    def by_round(rows: DataFrame) -> DataFrame:
-        staged = with_margins(spark, run.model_path, run.model, rows)
-        return staged.select("tx_id", F.col("Class").alias("label"), F.posexplode("margins").alias("place", "margin"))
-
-    # Copies of a transaction count once, with their highest score, as in the trainer's own
-    # holdout metrics. Only those few rows are shuffled once a round.
-    repeated = hold.groupBy("tx_id").count().where("count > 1").select("tx_id")
-    merged = by_round(hold.join(repeated, "tx_id", "left_semi")).groupBy("tx_id", "place")
-    merged = merged.agg(F.first("label").alias("label"), F.max("margin").alias("margin"))
-    scored = by_round(hold.join(repeated, "tx_id", "left_anti")).unionByName(merged).select(
-        (F.col("place") + 1).alias("round"), "label", (F.lit(2.0) * F.col("margin")).alias("score")
-    )
-    return M.ranking_metrics(scored, ["round"]).select("round", "pr_auc")
-
-
 def leafwise_validation_curve(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Holdout average precision after each of the leaf-wise model's 500 rounds."""
-    return validation_curve(spark, base_dir, "gbt_leafwise")
+    """Holdout average precision of the model made of its first ``r`` trees, for every round
+    ``r``; the last round equals the final model's ``pr_auc``."""
+    run = fit(spark, base_dir, "gbt_leafwise")
+    trees = run.model.stages[-1]
+    by_round = trees.of_inputs(trees.by_round, "array<double>")
+    staged = holdout_rows(spark, run).select(F.col("Class").alias("label"), F.posexplode(by_round).alias("place", "score"))
+    staged = staged.select((F.col("place") + 1).alias("round"), "label", "score")
+    return M.ranking_metrics(staged, ["round"]).select("round", "pr_auc")

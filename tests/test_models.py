@@ -1,15 +1,16 @@
-"""Models: autoencoder gradients, per-round tree margins and saved pipelines."""
+"""Models: gradients, leaf-wise trees against a plain version, and saved pipelines."""
 
 from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from fraudlens.models import autoencoder as AE
+from fraudlens.models import leafwise, network
+from fraudlens.models import parallel as P
 from fraudlens.models import supervised as S
-from fraudlens.models.gbt_trace import with_margins
 from fraudlens.schema import MODEL_INPUTS
 
 
@@ -29,15 +30,26 @@ def test_autoencoder_gradients_match_finite_differences():
         assert np.isclose(grads[layer][0][i, j], num, rtol=1e-4, atol=1e-9)
 
 
+def test_network_gradients_match_finite_differences():
+    rng = np.random.default_rng(1)
+    widths = [6, 5, 4, 1]
+    flat, x, y = P.flatten(P.init_layers(widths, 3)), rng.normal(size=(9, 6)), rng.integers(0, 2, 9)
+    kept = (rng.random((9, 5)) > 0.2) / 0.8
+    _, grad = network.gradient(P.unflatten(flat, widths), x, y, kept)
+    for i in range(len(flat)):
+        step = np.zeros(len(flat))
+        step[i] = 1e-6
+        up, down = (network.gradient(P.unflatten(flat + s, widths), x, y, kept)[0] for s in (step, -step))
+        assert np.isclose(grad[i], (up - down) / 2e-6, rtol=1e-4, atol=1e-8)
+
+
 def test_autoencoder_loss_falls_on_several_partitions(spark):
     rng = np.random.default_rng(2)
     rows = [(rng.normal(size=AE.WIDTHS[0]).tolist(),) for _ in range(600)]
     df = spark.createDataFrame(rows, "features array<double>")
-    params, losses = AE.train(df, epochs=6, lr=0.01, batch=64, workers=3)
+    weights, losses = AE.train(df, F.col("features"), epochs=6, batch=64, workers=3)
     assert len(losses) == 6 and all(np.isfinite(losses))
     assert losses[-1] < losses[0]
-    errs = df.select(AE.error_column(spark, params, F.col("features")).alias("e")).collect()
-    assert all(r["e"] is not None and r["e"] > 0 for r in errs)
 
 
 @pytest.fixture(scope="module")
@@ -53,27 +65,78 @@ def small_training_table(spark):
     return spark.createDataFrame(data, f"tx_id long, Class int, {cols}")
 
 
-def test_margins_of_every_round(spark, small_training_table, tmp_path):
-    model = S.train_gbt(small_training_table, {"maxIter": 5, "maxDepth": 3, "stepSize": 0.3})
-    path = str(tmp_path / "gbt")
-    S.save(model, path)
-    staged = with_margins(spark, path, model, small_training_table).select("tx_id", "margins")
-    rows = S.score(model, small_training_table).join(staged, "tx_id").collect()
-    trees = model.stages[-1].trees
-    assert len(rows) == 300
-    for r in rows:
-        assert len(r["margins"]) == 5
-        assert np.isclose(2.0 * r["margins"][-1], r["log_odds"], atol=1e-9)
-    for r in rows[:20]:
-        inputs = Vectors.dense([r[c] for c in MODEL_INPUTS])
-        by_tree = [tree.predict(inputs) * weight for tree, weight in zip(trees, model.stages[-1].treeWeights)]
-        assert np.allclose(r["margins"], np.cumsum(by_tree), atol=1e-9)
-
-
-def test_saved_model_scores_identically(spark, small_training_table, tmp_path):
-    model = S.train_gbt(small_training_table, {"maxIter": 3, "maxDepth": 3})
-    path = str(tmp_path / "saved")
-    S.save(model, path)
-    before = {r["tx_id"]: r["probability"] for r in S.score(model, small_training_table).collect()}
-    after = {r["tx_id"]: r["probability"] for r in S.score(S.load(path), small_training_table).collect()}
-    assert before == after
+def plain_tree(ranges, first, second, leaves, least_rows):
+    """Best-first growth one split at a time; the leaf of every row and the order of gains."""
+    leaf, gains = np.zeros(ranges.shape[1], int), []
+    for new in range(1, leaves):
+        best = (1e-9, None)
+        for node in range(new):
+            own = leaf == node
+            whole = first[own].sum() ** 2 / second[own].sum()
+            for i, values in enumerate(ranges):
+                for upto in np.unique(values[own]):
+                    left, right = own & (values <= upto), own & (values > upto)
+                    if min(left.sum(), right.sum()) >= least_rows:
+                        gain = sum(first[s].sum() ** 2 / second[s].sum() for s in (left, right)) - whole
+                        if gain > best[0] + 1e-12:
+                            best = gain, right
+        if best[1] is None:
+            break
+        gains.append(best[0])
+        leaf[best[1]] = new
+    return leaf, gains
+
+
+@pytest.mark.parametrize("whole_rows", [10**6, 150, 0])
+def test_leafwise_tree_matches_single_splits(spark, monkeypatch, whole_rows):
+    # Made-up rows in three blocks; leaves are finished by one task, later, or never.
+    monkeypatch.setattr(leafwise, "WHOLE_ROWS", whole_rows)
+    rng = np.random.default_rng(8)
+    ranges = rng.integers(0, 12, (4, 600)).astype(np.uint8)
+    labels = ((ranges[0] > 8) ^ (ranges[1] < 3) | (rng.random(600) < 0.1)).astype(np.uint8)
+    parts = [(i, ranges[:, i * 200 : i * 200 + 200], labels[i * 200 : i * 200 + 200]) for i in range(3)]
+    blocks = spark.sparkContext.parallelize(parts, 3)
+    model = leafwise._Round(f"test-{whole_rows}", 0.0, None, [])
+    tree = leafwise._grow(blocks, model, 600, leafwise._Limits(9, 20, 1e-3), 1.0).arrays()
+    first, second = 0.5 - labels, np.full(600, 0.25)
+    leaf, gains = plain_tree(ranges, first, second, 9, 20)
+    values = np.array([-first[leaf == n].sum() / second[leaf == n].sum() for n in range(leaf.max() + 1)])
+    assert len(gains) == 8 and (tree[2] < 0).sum() == 9
+    assert np.allclose(tree[3][leafwise._places(tree, ranges)], values[leaf])
+
+
+def test_every_round_of_leafwise_trees(spark, small_training_table):
+    model = S.train_leafwise(small_training_table, {"rounds": 30, "leaves": 4, "rate": 0.3, "least_rows": 5})
+    trees = model.stages[-1]
+    scored = S.score(model, small_training_table).withColumn("rounds", trees.of_inputs(trees.by_round, "array<double>"))
+    rows = scored.collect()
+    odds, labels = np.array([r["rounds"] for r in rows]), np.array([r["Class"] for r in rows])
+    assert odds.shape == (300, 30)
+    assert [r["log_odds"] for r in rows] == odds[:, -1].tolist()
+    losses = np.mean(np.logaddexp(0, odds) - labels[:, None] * odds, axis=0)
+    assert (np.diff(losses) < 0).all() and losses[-1] < 0.1
+    assert odds[labels == 1, -1].min() > odds[labels == 0, -1].max()
+
+
+def test_saved_models_score_identically(spark, small_training_table, tmp_path):
+    anomaly = AE.AnomalyModel.of(
+        MODEL_INPUTS, mean=np.zeros(42), scale=np.ones(42), weights=P.flatten(AE.init_params(seed=1))
+    )
+    models = {
+        "gbt": (S.train_gbt(small_training_table, {"maxIter": 3, "maxDepth": 3}), "probability"),
+        "leafwise": (S.train_leafwise(small_training_table, {"rounds": 5}), "probability"),
+        "network": (S.train_network(small_training_table)[0], "probability"),
+        "anomaly": (PipelineModel([anomaly]), "anomaly_score"),
+    }
+    for name, (model, column) in models.items():
+        path = str(tmp_path / name)
+        S.save(model, path)
+        loaded = PipelineModel.read().session(spark.newSession()).load(path)
+        before, after = ({r["tx_id"]: r[column] for r in m.transform(small_training_table).collect()} for m in (model, loaded))
+        assert before == after and len(set(map(str, before.values()))) > 1
+
+
+def test_anomaly_score_of_missing_inputs_is_null(spark, small_training_table):
+    model = AE.AnomalyModel.of(MODEL_INPUTS, mean=np.zeros(42), scale=np.ones(42), weights=P.flatten(AE.init_params()))
+    holed = small_training_table.withColumn("V7", F.when(F.col("tx_id") % 2 == 0, F.col("V7")))
+    assert all((r["anomaly_score"] is None) == (r["tx_id"] % 2 == 1) for r in model.transform(holed).collect())
