@@ -3,8 +3,8 @@
 Parallel stochastic gradient descent with averaging (Zinkevich et al., 2010): the rows are
 dealt to workers once and checkpointed; in every epoch each worker starts from the same
 state, goes through its rows in mini-batches, and the states are averaged by rows. A state is
-one vector: a network's weights and whatever its optimiser remembers of them. Averages are
-taken on the executors in two steps, and one state an epoch reaches the driver. With one
+one vector: a network's weights and whatever its optimiser remembers of them. Groups of
+workers are averaged on the executors, so few states reach the driver, however large the table. With one
 worker this is plain mini-batch training.
 """
 
@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 Learner = Callable[[np.ndarray, np.ndarray, np.random.Generator], tuple[np.ndarray, float, int]]
 Layers = list[tuple[np.ndarray, np.ndarray]]
 
+#: States that are averaged in one place; their number is the root of the workers' beyond it.
+_AT_ONCE = 16
 _RESULT = "rows long, batches long, losses double, state binary"
 
 
@@ -96,11 +98,11 @@ def train(
     for epoch in range(1, epochs + 1):
         sent = rows.sparkSession.sparkContext.broadcast(state)
         parts = data.mapInArrow(partial(_epoch, start=sent, learner=learner, seed=seed, epoch=epoch), _RESULT)
-        if workers > 1:
+        if workers > _AT_ONCE:
             groups = F.pmod(F.hash("rows", "losses"), F.lit(math.isqrt(workers)))
-            parts = parts.groupBy(groups).applyInPandas(_average, _RESULT).groupBy().applyInPandas(_average, _RESULT)
-        found = next(iter(parts.collect()), None)  # one row; first() would end the Python workers each time
-        if found is None or not found["rows"]:
+            parts = parts.groupBy(groups).applyInPandas(_average, _RESULT)
+        found = _average(parts.toPandas()).iloc[0]
+        if not found["rows"]:
             break
         state = np.frombuffer(found["state"])
         mean_losses.append(found["losses"] / found["batches"])

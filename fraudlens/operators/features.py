@@ -27,10 +27,12 @@ from fraudlens.schema import (
     SUM_WINDOWS,
     V_COLS,
 )
+from fraudlens.session import shuffle_partitions
 
-# Rows per block of the rolling computation. Each block is one window partition, so
-# this bounds the rows a task sorts at once; the overlap adds 299 rows per block.
-DEFAULT_BLOCK_ROWS = 200_000
+# Rows per block of the rolling computation, at least and at most. Each block is one window
+# partition, so this bounds the rows a task sorts at once; the overlap adds 299 rows per block.
+LEAST_BLOCK_ROWS = 4_096
+MOST_BLOCK_ROWS = 200_000
 
 
 def conform(df: DataFrame, keep: tuple[str, ...] = ("tx_id", "Class")) -> DataFrame:
@@ -62,6 +64,11 @@ def _frame(n: int) -> Window:
     return Window.partitionBy("_block").orderBy("_pos").rowsBetween(-(n - 1), 0)
 
 
+def block_size(rows: int, tasks: int) -> int:
+    """Rows per block that give each task about two blocks, within the limits above."""
+    return min(MOST_BLOCK_ROWS, max(LEAST_BLOCK_ROWS, rows // (2 * tasks)))
+
+
 def _full_stat(stat, col: str, n: int) -> Column:
     """``stat`` over the last ``n`` rows when all ``n`` values are present, else NULL."""
     w = _frame(n)
@@ -70,7 +77,7 @@ def _full_stat(stat, col: str, n: int) -> Column:
 
 def rolling_features(
     df: DataFrame,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
     num_partitions: int | None = None,
     with_v_deviation: bool = True,
 ) -> DataFrame:
@@ -80,6 +87,8 @@ def rolling_features(
     Extra columns pass through.
     """
     positioned = time_positions(df, "_pos", num_partitions)
+    if block_rows is None:
+        block_rows = block_size(positioned.count(), num_partitions or shuffle_partitions(df.sparkSession))
     blocks = overlapping_blocks(positioned, "_pos", block_rows, LONGEST_WINDOW - 1)
     ordered = Window.partitionBy("_block").orderBy("_pos")
     pos = F.col("_pos")
@@ -106,7 +115,7 @@ def rolling_features(
     return out.where(F.col("_copy") == 0).drop("_copy", "_block", "_pos")
 
 
-def build_features(df: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, num_partitions: int | None = None) -> DataFrame:
+def build_features(df: DataFrame, block_rows: int | None = None, num_partitions: int | None = None) -> DataFrame:
     """The feature table from a conformed labelled table.
 
     Columns: ``tx_id``, ``V1``..``V28``, ``Class`` and the 14 derived features. ``Time``
