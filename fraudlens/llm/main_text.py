@@ -25,10 +25,10 @@ WINDOW = 4
 #: A stretch of text counts from this share of the longest one on.
 LEAST_SHARE = 0.3
 #: A shorter one counts if fewer blank lines part it from one that does; twice as many in an article.
-NEAR = 8
+NEAR = 5
 
 _HIDDEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|head|title|select|textarea|button)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|title|select|textarea|button)"
     r"\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>",
     re.I | re.S,
 )
@@ -41,6 +41,13 @@ _NOISE = re.compile(
     r"(?:[_-](?=.)|$))+(?:(?:area|list|box|bar|block|container|wrapper|section|inner|links?|buttons?|left|right|top|bottom|\d+)(?:[_-](?=.)|$))*",
     re.I,
 )
+#: Comments and adverts, wherever their name stands in a class name that is no mere setting.
+_FOREIGN = re.compile(
+    r"(?!(?:no|has|with|without|show|hide|allow|enable|disable)[_-])(?:.*[_-])?"
+    r"(?:comments?|commentlist|disqus|ads?|adverts?|advertisements?|advertising|adsense|sponsored)"
+    r"(?:[_-](?!(?:open|closed|enabled|disabled|on|off|none|free)$).*)?",
+    re.I,
+)
 _DROPPED = frozenset("nav footer aside menu dialog".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike"
@@ -56,7 +63,7 @@ def _is_noise(name: str, attributes: str) -> bool:
     if name in ("body", "html", "main"):
         return False
     names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).split()
-    return name == "form" or any(map(_NOISE.fullmatch, names))
+    return name == "form" or any(_NOISE.fullmatch(n) or _FOREIGN.fullmatch(n) for n in names)
 
 
 def page_lines(html: str) -> list[tuple[str, tuple[int, ...]]]:
@@ -67,17 +74,23 @@ def page_lines(html: str) -> list[tuple[str, tuple[int, ...]]]:
     """
     pieces: list[tuple[str | None, tuple[int, ...], tuple[int, ...]]] = []  # None ends a line
     stack: list[tuple[str, tuple]] = []  # open elements, and what held before each
-    hidden, named, marked, at = False, (), (), 0
+    hidden, named, marked, at, before = False, (), (), 0, None
     holders: set[int] = set()
     html = _HIDDEN.sub(" ", html)
     for tag in _TAG.finditer(html):
         closing, name = tag[1] == "/", tag[2].lower()
         if not hidden:
-            pieces.append((html[at : tag.start()], named, marked))
+            text = html[at : tag.start()]
+            pieces.append((text, named, marked))
+            if text.strip():
+                before = None
             if name == "br":
                 pieces.append((" ", named, marked))
             elif name not in _INLINE:
-                pieces.append((None, named, marked))
+                # However deep the nesting, tags that all open or all close end one line.
+                if before != (closing, marked):
+                    pieces.append((None, named, marked))
+                before = closing, marked
         at = tag.end()
         if name in _VOID:
             continue

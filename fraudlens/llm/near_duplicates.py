@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlens.llm import hashing
-from fraudlens.llm.common import store
+from fraudlens.llm.common import store, whole_row
 from fraudlens.llm.components import connected_components
 from fraudlens.session import read_table
 
@@ -334,9 +334,12 @@ def duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """``docs`` without near copies: the document with the smallest id of each group stays.
+    """``docs`` without near copies: the first row of each group stays.
 
-    Of repeated rows one stays. Rows without an id can't be named as copies and stay too.
+    Rows are judged one by one, whatever their ids: different texts with the same id all stay,
+    and rows without text do too.
     """
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    rows = store(docs.select(whole_row(docs), F.monotonically_increasing_id().alias("place")), "rows")
+    groups = near_duplicates(rows.select(F.col("place").alias("doc_id"), "row.text"))
+    copies = groups.where("not kept").select(F.col("doc_id").alias("place"))
+    return rows.join(copies, "place", "left_anti").select("row.*")

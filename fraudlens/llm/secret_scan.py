@@ -2,15 +2,20 @@
 
 Known forms are found by pattern. Other long strings of letters and digits are read in
 the narrowest encoding that fits (hexadecimal, base 32 or base 64) and tested for
-randomness: a chi-squared test of uniform symbols, a runs test around the middle of the
-alphabet, and a test of serial correlation. Identifiers and paths fail such tests, keys
-pass them. Because long strings fail more easily than short ones, the false discovery
-rate of "not random" is held apart for each band of lengths.
+randomness: chi-squared tests of uniform symbols and of the mix of small letters, capitals and
+the rest, runs tests around the middle of the alphabet and between those kinds, and a test of
+serial correlation. Identifiers and paths fail such tests, keys pass them.
+
+Short strings fail less easily, and a corpus may hold many more names than keys. So the
+strings that pass are reported apart for each band of lengths, and only where the false ones
+expected among them stay below a rate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.llm.common import store, whole_row
@@ -37,8 +42,11 @@ ALPHABETS = {
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
-#: p-values are compared on a grid of so many steps a factor of e.
-GRID = 20
+#: A string passes if chance gives symbols as uneven as its own this often at least.
+LEAST_CHANCE = 0.05
+#: Share of ordinary names taken to pass all the same. Of 77,000 names made of words, dates and
+#: numbers none did.
+NAMES_PASSING = 0.001
 
 
 def _matches(text: Column, pattern: str, needs: str) -> Column:
@@ -75,8 +83,31 @@ def _two_sided(z: Column) -> Column:
     return 2 / (1 + F.exp(F.least(0.07056 * x * x * x + 1.5976 * x, F.lit(300.0))))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _by_kind(value: Column, alphabet: str, n: Column) -> Column:
+    """Least p-value of how many symbols are small letters, capitals or others, and how they alternate."""
+    kinds = "".join("a" if c.islower() else "A" if c.isupper() else "0" for c in alphabet)
+    shares = {kind: kinds.count(kind) / len(kinds) for kind in sorted(set(kinds))}
+    change = 1 - sum(p * p for p in shares.values())
+    both = sum(p * (1 - p) ** 2 for p in shares.values()) - change**2
+
+    def tests(seen: Column) -> Column:
+        count = lambda kind: n - F.length(F.replace(seen, F.lit(kind), F.lit("")))
+        chi = sum((F.pow(count(kind) - n * p, F.lit(2.0)) / (n * p) for kind, p in shares.items()), F.lit(0.0))
+        mix = F.exp(-chi / 2) if len(shares) == 3 else _two_sided(F.sqrt(chi))
+        changes = F.length(F.regexp_replace(seen, r"(.)\1+", "$1")) - 1
+        spread = F.sqrt((n - 1) * (change * (1 - change)) + 2 * (n - 2) * both)
+        return F.least(mix, _two_sided((changes - (n - 1) * change) / spread))
+
+    return _bound(F.translate(value, alphabet, kinds), tests)
+
+
 def _battery(value: Column, alphabet: str) -> Column:
-    """Three times the smallest p-value of the tests, 1 at most: small if not random."""
+    """Five times the smallest p-value of the tests, 1 at most: small if not random."""
     k, half = len(alphabet), len(alphabet) // 2
     n = F.length(value).cast("double")
     counts = [F.length(value) - F.length(F.replace(value, F.lit(c), F.lit(""))) for c in alphabet]
@@ -99,42 +130,40 @@ def _battery(value: Column, alphabet: str) -> Column:
     products = F.zip_with(F.slice(places, 1, length - 1), F.slice(places, 2, length - 1), lambda a, b: a * b)
     total = F.aggregate(products, F.lit(0.0), lambda s, x: s + x)
     serial = _two_sided(total / ((k * k - 1) / 12) / F.sqrt(n - 1))
-    return F.least(3 * F.least(uniform, run_test, serial), F.lit(1.0))
+    return F.least(5 * F.least(uniform, run_test, serial, _by_kind(value, alphabet, n)), F.lit(1.0))
 
 
 def _tested(text: Column) -> Column:
-    """Encoded strings with their length band and p-value."""
+    """Encoded strings with their length band, and whether they pass the tests."""
 
     def test(x: Column) -> Column:
         plain = F.translate(F.rtrim(x["value"], F.lit("=")), "-_", "+/")
-        p = (
-            F.when(plain.rlike("^[0-9a-fA-F]+$"), _battery(F.lower(plain), ALPHABETS["hex"]))
-            .when(plain.rlike("^[A-Z2-7]+$"), _battery(plain, ALPHABETS["base32"]))
-            .otherwise(_battery(plain, ALPHABETS["base64"]))
+        p = _bound(
+            plain,
+            lambda v: F.when(v.rlike("^[0-9a-fA-F]+$"), _bound(F.lower(v), lambda low: _battery(low, ALPHABETS["hex"])))
+            .when(v.rlike("^[A-Z2-7]+$"), _battery(v, ALPHABETS["base32"]))
+            .otherwise(_battery(v, ALPHABETS["base64"])),
         )
         band = F.floor(2 * F.log2(F.length(plain).cast("double"))).cast("int")
-        step = F.floor(GRID * F.log(F.greatest(p, F.lit(1e-12)))).cast("int")
-        return F.struct(x["start"].alias("start"), x["stop"].alias("stop"), band.alias("band"), step.alias("step"))
+        passed = p >= LEAST_CHANCE
+        return F.struct(x["start"].alias("start"), x["stop"].alias("stop"), band.alias("band"), passed.alias("passed"))
 
     return F.transform(_matches(text, ENCODED, ENCODED), test)
 
 
-def _cutoffs(tested: DataFrame, rate: float) -> dict[int, int]:
-    """By length band, the largest p-value step that counts as "not random".
+def _reported_bands(tested: DataFrame, rate: float) -> list[int]:
+    """Length bands in which most strings that pass are random.
 
-    The Benjamini-Hochberg rule over all strings of a band. Counts are per step, so the
-    table is small whatever the number of strings.
+    Of the strings that aren't random, the known share of names passes. A band is reported if
+    these are no more than ``rate`` of all that pass. There are few bands, whatever the table.
     """
-    steps = tested.select(F.explode("tested").alias("x")).groupBy("x.band", "x.step").count()
-    band = Window.partitionBy("band")
-    ranked = steps.select(
-        "band",
-        "step",
-        F.sum("count").over(band.orderBy("step")).alias("rank"),
-        F.sum("count").over(band).alias("all"),
-    )
-    passed = ranked.where(F.exp((F.col("step") + 1) / GRID) <= rate * F.col("rank") / F.col("all"))
-    return {row["band"]: row["last"] for row in passed.groupBy("band").agg(F.max("step").alias("last")).collect()}
+    bands = tested.select(F.explode("tested").alias("x")).groupBy("x.band")
+    found = []
+    for row in bands.agg(F.count("*").alias("all"), F.count_if("x.passed").alias("passed")).collect():
+        names = max(0.0, row["all"] - row["passed"] / (1 - LEAST_CHANCE))
+        if row["passed"] and NAMES_PASSING * names <= rate * row["passed"]:
+            found.append(row["band"])
+    return found
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, keep: Column | None = None) -> DataFrame:
@@ -164,13 +193,10 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, keep: Colu
 
     base = F.concat(*[known(i, *row) for i, row in enumerate(KNOWN)])
     scanned = store(docs.select(keep, base.alias("base"), _tested(text).alias("tested")), "secrets")
-    cutoffs = _cutoffs(scanned, false_discovery_rate)
+    bands = _reported_bands(scanned, false_discovery_rate)
 
     def passes(x: Column) -> Column:
-        rule = F.lit(True)
-        for band, last in sorted(cutoffs.items()):
-            rule = rule & ~((x["band"] == band) & (x["step"] <= last))
-        return rule & ~F.exists("base", lambda b: (b["start"] < x["stop"]) & (x["start"] < b["stop"]))
+        return x["passed"] & x["band"].isin(bands) & ~F.exists("base", lambda b: (b["start"] < x["stop"]) & (x["start"] < b["stop"]))
 
     added = F.transform(
         F.filter("tested", passes),

@@ -54,6 +54,31 @@ def test_names_of_wrappers_drop_nothing(name):
     assert main_text(f'<div class="{name}"><p>{text}</p></div><div class="ad-box">Buy</div>') == text
 
 
+@pytest.mark.parametrize(
+    "name",
+    "comment-body comment-content comment-text post-comments article-comments user-comments ad-slot ad_unit google-ads".split(),
+)
+def test_comments_and_adverts_in_an_article_are_left_out(name):
+    text = PARAGRAPH.strip()
+    for page in ("<article><p>{0}</p>{1}<p>{0}</p></article>", "<body><div><p>{0}</p><p>{0}</p></div>{1}</body>"):
+        assert main_text(page.format(text, f'<div class="{name}"><p>Great, buy it.</p></div>')) == f"{text} {text}"
+    assert main_text(f'<main><article class="post comments-open">{text}</article></main>') == text
+
+
+@pytest.mark.parametrize("end", ["</head>", ""])
+def test_the_end_of_the_head_may_be_missing(end):
+    page = f"<html><head><title>T</title><meta charset=utf-8><style>p {{}}</style>{end}<body><p>{PARAGRAPH}</p></body></html>"
+    assert main_text(page) == PARAGRAPH.strip()
+
+
+@pytest.mark.parametrize("depth", [1, 3, 12])
+def test_nesting_parts_no_sections(depth):
+    text = PARAGRAPH.strip()
+    section = "<section>" + "<div>" * depth + "<p>{}</p>" + "</div>" * depth + "</section>"
+    page = "<body>" + section.format(text) + section.format("Boats left.") + section.format(text) + "</body>"
+    assert main_text(page) == f"{text} Boats left. {text}"
+
+
 def test_page_table(spark):
     rows = [(1, "u", "<p>é</p>", 5), (2, None, None, 5), (2, None, None, 5)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int")
