@@ -164,7 +164,8 @@ def mix_sources(docs: DataFrame, slots: int = SLOTS, seed: int = 17, weights: tu
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The mix of all documents with weights 1, 2, 3 in turn."""
-    return mix_sources(read_table(spark, base_dir, "documents"))
+    mixed = mix_sources(read_table(spark, base_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
 
 
 def mixed_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
