@@ -13,6 +13,8 @@ sort.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,9 +57,11 @@ def row_features(df: DataFrame) -> DataFrame:
     )
 
 
-def time_positions(df: DataFrame, pos_col: str = "pos", num_partitions: int | None = None) -> DataFrame:
-    """Add each row's zero-based position in the global time order."""
-    return positions(df, time_order_key(), pos_col=pos_col, num_partitions=num_partitions)
+def time_positions(
+    df: DataFrame, pos_col: str = "pos", num_partitions: int | None = None, first: Sequence[Column] = ()
+) -> DataFrame:
+    """Add each row's zero-based position in the global time order, after any keys ``first``."""
+    return positions(df, [*first, *time_order_key()], pos_col=pos_col, num_partitions=num_partitions)
 
 
 def _frame(n: int) -> Window:
@@ -80,13 +84,14 @@ def rolling_features(
     block_rows: int | None = None,
     num_partitions: int | None = None,
     with_v_deviation: bool = True,
+    first: Sequence[Column] = (),
 ) -> DataFrame:
     """Add the 11 order-dependent features to a conformed table.
 
     The input needs ``tx_id``, ``Time``, ``Amount`` and, for ``v_std_5``, ``V1``..``V28``.
-    Extra columns pass through.
+    Extra columns pass through. Sort keys ``first`` come before the time order.
     """
-    positioned = time_positions(df, "_pos", num_partitions)
+    positioned = time_positions(df, "_pos", num_partitions, first)
     if block_rows is None:
         block_rows = block_size(positioned.count(), num_partitions or shuffle_partitions(df.sparkSession))
     blocks = overlapping_blocks(positioned, "_pos", block_rows, LONGEST_WINDOW - 1)

@@ -16,7 +16,7 @@ from fraudlens.functions.messages import (
 from fraudlens.operators.features import single_row_features
 from fraudlens.plans.feature_jobs import FINITE_FIELDS_SQL
 from fraudlens.schema import FIELDS, MESSAGE_IDENTITY, SERVING_THRESHOLD
-from fraudlens.session import new_run_dir
+from fraudlens.session import new_run_dir, written
 from fraudlens.sources import online_store as store
 from fraudlens.sources.tables import deliveries, online_store_snapshot, score_requests
 
@@ -137,6 +137,25 @@ FROM c LEFT JOIN p USING (msg_topic, msg_partition)
 """
 
 
+def repeated_sends(messages: DataFrame) -> DataFrame:
+    """Accepted messages that repeat an earlier one in all 30 fields, with the first one's key.
+
+    ``messages`` has ``tx_uid``, the identity, ``msg_ts`` and the 30 fields. The first message
+    of each transaction is found by an aggregation, so no task holds all copies of one.
+    """
+    order = ["msg_ts", *MESSAGE_IDENTITY]
+    first = messages.groupBy(*FIELDS).agg(F.min(F.struct(*order, "tx_uid")).alias("first"), F.count("*").alias("sent"))
+    again = messages.join(first.where("sent > 1"), FIELDS).where("tx_uid <> first.tx_uid")
+    micros = F.unix_micros("msg_ts") - F.unix_micros("first.msg_ts")
+    return again.select("tx_uid", F.col("first.tx_uid").alias("original_uid"), (micros / 1_000_000).alias("seconds"))
+
+
+def find_repeated_sends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions that the producer sent again under a new offset."""
+    messages = parsed_messages(distinct_messages(deliveries(spark, base_dir)))
+    return repeated_sends(written(accepted_messages(messages, ("msg_ts",)), "accepted"))
+
+
 def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
     req = score_requests(spark, base_dir).dropDuplicates(["request_id"])
     return req.select("request_id", request_record(F.col("body")).alias("r")).select("request_id", "r.*")
