@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from fraudlens.functions.columns import any_null, threshold_label
 from fraudlens.models import supervised as S
 from fraudlens.operators import metrics as M
+from fraudlens.operators.features import single_row_features
 from fraudlens.plans.message_jobs import latest_stored_transactions, rescore_online_store, score_request_bodies
 from fraudlens.plans.metric_reports import append_metrics
 from fraudlens.plans.prep_jobs import holdout_feature_rows
-from fraudlens.schema import FIELDS, MODEL_INPUTS, SERVING_THRESHOLD
+from fraudlens.schema import DERIVED, FIELDS, MODEL_INPUTS, SERVING_THRESHOLD
 from fraudlens.session import new_run_dir, shared_dir, written
 from fraudlens.sources.online_store import path_exists
-from fraudlens.sources.tables import card_tx
+from fraudlens.sources.tables import card_tx, labelled_transactions
 
 RULES = {"gbt_leafwise": S.LEAFWISE_RULE, "gbt_depthwise": S.DEPTHWISE_RULE, "mlp": S.NETWORK_RULE}
 PARAMS = {"gbt_leafwise": S.LEAFWISE, "gbt_depthwise": S.DEPTHWISE, "mlp": S.NETWORK}
@@ -83,10 +84,8 @@ def fit(spark: SparkSession, base_dir: str, kind: str) -> TrainedRun:
         spark.createDataFrame(losses, "run_name string, epoch int, metric string, value double").write.mode(
             "overwrite"
         ).parquet(folder + "/losses")
-    elif kind == "gbt_leafwise":
-        model = S.train_leafwise(train)
     else:
-        model = S.train_gbt(train, PARAMS[kind])
+        model = S.train_trees(train, PARAMS[kind])
     S.save(model, folder + "/model")
     spark.createDataFrame([(kind, settings)], "run_name string, params string").write.mode("overwrite").parquet(
         folder + "/params"
@@ -145,6 +144,72 @@ def train_mlp_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     return _train_job(spark, base_dir, "mlp")
 
 
+def backtest_by_day(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+    """For each day but the first: train depth-wise trees on all earlier days and score it.
+
+    Times before the first day count as day 0, later ones than the last as the last day.
+    Repeated rows count each time. A day whose earlier days lack a class has no metrics.
+    """
+    day = F.greatest(F.lit(0), F.least(F.lit(days - 1), F.floor(F.col("Time") / 86_400))).cast("int")
+    times = card_tx(spark, base_dir).dropDuplicates(["tx_id"]).select("tx_id", day.alias("day"))
+    rows = spark.read.parquet(training_table(spark, table_version(spark, base_dir), base_dir))
+    rows = written(rows.drop("is_holdout").join(times, "tx_id"), "backtest")
+    fraud = F.col("Class") == 1
+    found = {r["day"]: r for r in rows.groupBy("day").agg(F.count("*").alias("rows"), F.count_if(fraud).alias("frauds")).collect()}
+    counts, scored = [], None
+    for tested in range(1, days):
+        known = [found[d] for d in range(tested) if d in found]
+        learned, frauds = sum(r["rows"] for r in known), sum(r["frauds"] for r in known)
+        here = found.get(tested)
+        counts.append((tested, learned, here["rows"] if here else 0, here["frauds"] if here else 0))
+        if here and 0 < frauds < learned:
+            model = S.train_trees(rows.where(F.col("day") < tested), S.DEPTHWISE)
+            part = S.score(model, rows.where(F.col("day") == tested))
+            part = part.select("day", F.col("Class").alias("label"), F.col("probability").alias("score"))
+            scored = part if scored is None else scored.unionByName(part)
+    table = spark.createDataFrame(counts, "day int, train_rows long, test_rows long, test_frauds long")
+    if scored is None:
+        return table.withColumns({name: F.lit(None).cast("double") for name in ("roc_auc", "pr_auc")})
+    ranked = M.ranking_metrics(written(scored, "backtest_scores"), ["day"])
+    return table.join(ranked.select("day", "roc_auc", "pr_auc"), "day", "left")
+
+
+def ranking_report(scored: DataFrame, by: list[str], names: list[tuple[str, ...]]) -> DataFrame:
+    """Holdout rows, frauds, ROC AUC and average precision for each of ``names``, the values of
+    the columns ``by``, from ``label`` and ``score``."""
+    counts = scored.groupBy(*by).agg(F.count("*").alias("holdout_rows"), F.sum("label").cast("long").alias("frauds"))
+    wanted = scored.sparkSession.createDataFrame(names, ", ".join(f"{name} string" for name in by))
+    found = wanted.join(counts, by, "left").fillna(0, ["holdout_rows", "frauds"])
+    return found.join(M.ranking_metrics(scored, by).select(*by, "roc_auc", "pr_auc"), by, "left")
+
+
+def evaluate_model_as_served(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What it costs that serving sees each transaction alone, and what retraining on that regains.
+
+    The holdout is scored by the leaf-wise model with its rolling features and with those of
+    single rows, then by a model trained on single rows, which is saved for serving.
+    """
+    run = fit(spark, base_dir, "gbt_leafwise")
+    rolling = spark.read.parquet(run.rows)
+    raw = labelled_transactions(spark, base_dir).dropDuplicates(["tx_id"]).select("tx_id", "Time", "Amount")
+    single = single_row_features(rolling.drop(*DERIVED).join(raw, "tx_id"))
+    single = written(single.select(*rolling.columns), "served_features")
+    retrained = S.train_trees(single.where("not is_holdout"), S.LEAFWISE)
+    S.save(retrained, new_run_dir(spark, "served_model") + "/model")
+
+    cases = [("rolling", "rolling", run.model, rolling), ("rolling", "single", run.model, single), ("single", "single", retrained, single)]
+    by, scored = ["trained_on", "scored_on"], None
+    for trained_on, scored_on, model, rows in cases:
+        part = S.score(model, rows.where("is_holdout")).select(
+            F.lit(trained_on).alias("trained_on"), F.lit(scored_on).alias("scored_on"), F.col("Class").alias("label"), F.col("probability").alias("score")
+        )
+        scored = part if scored is None else scored.unionByName(part)
+    scored = written(scored, "served_scores")
+    alert = F.col("score") > SERVING_THRESHOLD
+    alerts = scored.groupBy(*by).agg(F.count_if(alert).alias("alerts"), F.count_if(alert & (F.col("label") == 1)).alias("caught"))
+    return ranking_report(scored, by, [case[:2] for case in cases]).join(alerts, by, "left").fillna(0, ["alerts", "caught"])
+
+
 def predict_holdout_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fraud probability and log-odds of every complete holdout row (copies kept)
     from the saved leaf-wise model."""

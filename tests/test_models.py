@@ -65,12 +65,12 @@ def small_training_table(spark):
     return spark.createDataFrame(data, f"tx_id long, Class int, {cols}")
 
 
-def plain_tree(ranges, first, second, leaves, least_rows):
+def plain_tree(ranges, first, second, leaves, least_rows, most_depth=99):
     """Best-first growth one split at a time; the leaf of every row and the order of gains."""
-    leaf, gains = np.zeros(ranges.shape[1], int), []
+    leaf, gains, depth = np.zeros(ranges.shape[1], int), [], {0: 0}
     for new in range(1, leaves):
         best = (1e-9, None)
-        for node in range(new):
+        for node in (n for n in range(new) if depth[n] < most_depth):
             own = leaf == node
             whole = first[own].sum() ** 2 / second[own].sum()
             for i, values in enumerate(ranges):
@@ -79,11 +79,12 @@ def plain_tree(ranges, first, second, leaves, least_rows):
                     if min(left.sum(), right.sum()) >= least_rows:
                         gain = sum(first[s].sum() ** 2 / second[s].sum() for s in (left, right)) - whole
                         if gain > best[0] + 1e-12:
-                            best = gain, right
+                            best = gain, right, node
         if best[1] is None:
             break
         gains.append(best[0])
         leaf[best[1]] = new
+        depth[new] = depth[best[2]] = depth[best[2]] + 1
     return leaf, gains
 
 
@@ -105,8 +106,27 @@ def test_leafwise_tree_matches_single_splits(spark, monkeypatch, whole_rows):
     assert np.allclose(tree[3][leafwise._places(tree, ranges)], values[leaf])
 
 
+@pytest.mark.parametrize("whole_rows", [10**6, 300, 0])
+def test_depth_limit_and_drawn_rows(spark, monkeypatch, whole_rows):
+    # Made-up rows; the tree learns from those drawn and has at most two levels of splits.
+    monkeypatch.setattr(leafwise, "WHOLE_ROWS", whole_rows)
+    rng = np.random.default_rng(9)
+    ranges = rng.integers(0, 12, (3, 500)).astype(np.uint8)
+    labels = ((ranges[0] > 8) ^ (ranges[1] < 3) | (rng.random(500) < 0.1)).astype(np.uint8)
+    blocks = spark.sparkContext.parallelize([(i, ranges[:, i * 250 :][:, :250], labels[i * 250 :][:250]) for i in (0, 1)], 2)
+    model = leafwise._Round(f"depth-{whole_rows}", 0.0, None, [], 7, 0.8)
+    drawn = np.concatenate([model.drawn(i, 250) for i in (0, 1)])
+    assert 350 < drawn.sum() < 450
+    tree = leafwise._grow(blocks, model, 500, leafwise._Limits(64, 20, 1e-3, 2), 1.0).arrays()
+    first, second = (0.5 - labels)[drawn], np.full(drawn.sum(), 0.25)
+    leaf, _ = plain_tree(ranges[:, drawn], first, second, 64, 20, most_depth=2)
+    values = np.array([-first[leaf == n].sum() / second[leaf == n].sum() for n in range(leaf.max() + 1)])
+    assert (tree[2] < 0).sum() == leaf.max() + 1 <= 4
+    assert np.allclose(tree[3][leafwise._places(tree, ranges[:, drawn])], values[leaf])
+
+
 def test_every_round_of_leafwise_trees(spark, small_training_table):
-    model = S.train_leafwise(small_training_table, {"rounds": 30, "leaves": 4, "rate": 0.3, "least_rows": 5})
+    model = S.train_trees(small_training_table, {"rounds": 30, "leaves": 4, "rate": 0.3, "least_rows": 5})
     trees = model.stages[-1]
     scored = S.score(model, small_training_table).withColumn("rounds", trees.of_inputs(trees.by_round, "array<double>"))
     rows = scored.collect()
@@ -123,8 +143,8 @@ def test_saved_models_score_identically(spark, small_training_table, tmp_path):
         MODEL_INPUTS, mean=np.zeros(42), scale=np.ones(42), weights=P.flatten(AE.init_params(seed=1))
     )
     models = {
-        "gbt": (S.train_gbt(small_training_table, {"maxIter": 3, "maxDepth": 3}), "probability"),
-        "leafwise": (S.train_leafwise(small_training_table, {"rounds": 5}), "probability"),
+        "gbt": (S.train_trees(small_training_table, {"rounds": 3, "depth": 3, "share": 0.8}), "probability"),
+        "leafwise": (S.train_trees(small_training_table, {"rounds": 5}), "probability"),
         "network": (S.train_network(small_training_table)[0], "probability"),
         "anomaly": (PipelineModel([anomaly]), "anomaly_score"),
     }
