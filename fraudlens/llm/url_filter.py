@@ -8,13 +8,15 @@ away almost all keys that aren't listed; an exact join decides about the rest.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.llm.common import store
 from fraudlens.llm.hashing import mix
 from fraudlens.session import read_table
 
@@ -30,7 +32,7 @@ UNLISTED = "allow"
 BITS_SET = 4
 #: Keys per 64-bit block, on average.
 KEYS_PER_BLOCK = 4
-#: Most listed URLs whose filter (2 bytes each) is sent to the tasks; beyond, the join does it all.
+#: Listed URLs in one filter (2 bytes each) sent to the tasks; longer lists are tested part by part.
 FILTER_KEYS = 50_000_000
 
 
@@ -59,24 +61,35 @@ def _filter_blocks(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[p
         yield pa.RecordBatch.from_arrays([pa.array(block.view(np.int64)), pa.array(bits.view(np.int64))], ["block", "bits"])
 
 
-def _possible(batches: Iterator[pa.RecordBatch], sent) -> Iterator[pa.RecordBatch]:
+def _possible(batches: Iterator[pa.RecordBatch], sent, part: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """Each URL with those of its keys that may be rules of this part."""
     for batch in batches:
-        block, bits = _block_and_bits(batch.column(2).to_numpy(), len(sent.value))
-        yield batch.filter(pa.array((sent.value[block] & bits) == bits))
-
-
-def _behind_filter(keys: DataFrame, rules: DataFrame) -> DataFrame:
-    """The rows of ``keys`` (``url``, ``rule``, ``hash``) whose hash may be that of a rule."""
-    count = rules.count()
-    if count > FILTER_KEYS:
-        return keys
-    blocks = max(1, count // KEYS_PER_BLOCK)
-    parts = rules.select("hash").mapInArrow(partial(_filter_blocks, blocks=blocks), "block bigint, bits bigint")
-    words = np.zeros(blocks, np.uint64)
-    for row in parts.groupBy("block").agg(F.bit_or("bits").alias("bits")).toLocalIterator():
-        words[row["block"]] = row["bits"] % (1 << 64)
-    sent = keys.sparkSession.sparkContext.broadcast(words)
-    return keys.mapInArrow(partial(_possible, sent=sent), keys.schema)
+        hashes = batch.column(2).flatten().to_numpy()
+        block, bits = _block_and_bits(hashes, len(sent.value))
+        hits = np.flatnonzero((hashes % parts == part) & ((sent.value[block] & bits) == bits))
+        urls = batch.column(0).take(pc.list_parent_indices(batch.column(2)).take(pa.array(hits)))
+        yield pa.RecordBatch.from_arrays([urls, batch.column(1).flatten().take(pa.array(hits))], ["url", "rule"])
+
+
+def _behind_filter(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rows of ``url`` and ``rule`` for all keys that may be rules, from ``url``, ``keys``, ``hashes``."""
+    spark, count = urls.sparkSession, rules.count()
+    parts = max(1, -(-count // FILTER_KEYS))
+    blocks = max(1, count // parts // KEYS_PER_BLOCK)
+    found = []
+    for part in range(parts):
+        own = rules.where(F.pmod("hash", F.lit(parts)) == part).select("hash")
+        own = own.mapInArrow(partial(_filter_blocks, blocks=blocks), "block bigint, bits bigint")
+        words = np.zeros(blocks, np.uint64)
+        for row in own.groupBy("block").agg(F.bit_or("bits").alias("bits")).toLocalIterator():
+            words[row["block"]] = row["bits"] % (1 << 64)
+        sent = spark.sparkContext.broadcast(words)
+        hits = urls.mapInArrow(partial(_possible, sent=sent, part=part, parts=parts), "url string, rule string")
+        if parts > 1:  # one filter at a time
+            hits = store(hits, "hits")
+            sent.destroy()
+        found.append(hits)
+    return reduce(DataFrame.unionByName, found)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = UNLISTED) -> DataFrame:
@@ -106,10 +119,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = UNLISTED) ->
     domains = F.transform(
         F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
     )
-    keys = urls.select("url", F.explode(domains).alias("domain"), prefixes.alias("prefixes"))
-    keys = keys.select("url", "domain", F.explode("prefixes").alias("prefix"))
-    keys = keys.select("url", F.concat("domain", "prefix").alias("rule"))
-    keys = _behind_filter(keys.withColumn("hash", F.xxhash64("rule")), rules)
+    keys = F.flatten(F.transform(domains, lambda domain: F.transform(prefixes, lambda prefix: F.concat(domain, prefix))))
+    keyed = urls.select("url", keys.alias("keys")).withColumn("hashes", F.transform("keys", lambda key: F.xxhash64(key)))
+    keys = _behind_filter(keyed, rules)
     found = (
         keys.join(rules.select("rule", "verdict"), "rule")
         .groupBy("url")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from fraudlens.llm import url_filter
 from fraudlens.llm.main_text import extract_main_text, main_text
 from fraudlens.llm.url_filter import RULES, judge_urls
 from fraudlens.llm.vector_dedup import near_duplicate_vectors
@@ -108,6 +109,30 @@ def test_longest_rule_decides(spark):
     assert judge_urls(pages, rules.limit(0)).where("verdict <> 'allow'").isEmpty()
 
 
+@pytest.mark.parametrize("filter_keys", [50_000_000, 40])
+def test_longest_rule_equals_a_plain_search(spark, monkeypatch, filter_keys):
+    # Made-up hosts, paths and rules; a long list is tested in several parts.
+    monkeypatch.setattr(url_filter, "FILTER_KEYS", filter_keys)
+    rng = np.random.default_rng(12)
+    host = lambda: ".".join(rng.choice(["a", "b", "example", "com", "net"], rng.integers(1, 4)))
+    path = lambda: "/" + "".join(rng.choice(["x", "y", "/"], rng.integers(0, 5)))
+    rules = {host() + path(): str(rng.choice(["allow", "block"])) for _ in range(150)}
+    urls = [(i, host(), path()) for i in range(400)]
+
+    def longest(own, rest):
+        fits = [r for r in rules if f".{own}".endswith("." + r.partition("/")[0]) and rest.startswith("/" + r.partition("/")[2])]
+        return max(fits, key=len, default=None)
+
+    pages = spark.createDataFrame([(i, f"https://{h}{p}?q=1") for i, h, p in urls], "page_id long, url string")
+    listed = spark.createDataFrame([(v, r) for r, v in rules.items()], "verdict string, rule string")
+    got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in judge_urls(pages, listed, "unknown").collect()}
+    assert len(rules) > 80 and len(got) == 400
+    for i, own, rest in urls:
+        rule = got[i][2]
+        best = longest(own, rest)
+        assert got[i][:2] == (own, rest) and len(rule or "") == len(best or "") and got[i][3] == rules.get(rule, "unknown")
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(9)
     near = lambda centre, n, noise: centre + noise * rng.normal(size=(n, 16))
