@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from fraudlens.operators.features import rolling_features, row_features
 from fraudlens.schema import DERIVED, FEATURE_TABLE_COLUMNS, LABELLED_SCHEMA, LONGEST_WINDOW, V_COLS
 from fraudlens.session import written
-from fraudlens.sources.online_store import path_exists
+from fraudlens.sources.online_store import folder_names, path_exists
 
 _TYPES = {"tx_id": T.LongType(), "Class": T.IntegerType(), "is_night": T.IntegerType()}
 LOADED_SCHEMA = T.StructType(
@@ -35,12 +35,8 @@ def stored_loads(spark: SparkSession, path: str) -> list[str]:
 
     A load's history is written after its features, so a load that broke off has none.
     """
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/history")
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(folder):
-        return []
-    found = [entry.getPath().toString() for entry in files.listStatus(folder)]
-    return sorted(load.rpartition("load=")[2] for load in found if path_exists(spark, load + "/_SUCCESS"))
+    found = [name for name in folder_names(spark, f"{path}/history") if path_exists(spark, f"{path}/history/{name}/_SUCCESS")]
+    return sorted(name.removeprefix("load=") for name in found)
 
 
 def append_load(rows: DataFrame, path: str, load: str) -> bool:

@@ -200,9 +200,15 @@ FROM online_tx WHERE Time IS NOT NULL ORDER BY Time DESC, tx_uid DESC LIMIT 10
 """
 
 
-def score_latest_stored(spark: SparkSession, base_dir: str, scorer: Scorer = score_fixed) -> DataFrame:
-    """Score the newest stored transaction from its own features."""
-    latest = _latest(online_store_snapshot(spark, base_dir), 1)
+def score_latest_stored(
+    spark: SparkSession, base_dir: str, scorer: Scorer = score_fixed, store_path: str | None = None
+) -> DataFrame:
+    """Score the newest transaction from its own features, out of the snapshot or a live store.
+
+    Of the store at ``store_path`` only the newest days are read.
+    """
+    stored = store.newest_rows(spark, store_path, 1) if store_path else online_store_snapshot(spark, base_dir)
+    latest = _latest(stored, 1)
     conformed = latest.select("tx_uid", *[F.when(~F.isnan(F.col(f)), F.col(f)).alias(f) for f in FIELDS])
     scored = scorer(single_row_features(conformed))
     return scored.select("tx_uid", "Time", "fraud_risk_score", "fraud_label")

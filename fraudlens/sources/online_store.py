@@ -33,6 +33,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in the folder ``path``; none if it isn't there."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
+
+
 def day_of(time: Column) -> Column:
     """The partition of a transaction; null where ``Time`` is missing or no plausible time."""
     day = F.floor(time / 86_400)
@@ -68,6 +75,20 @@ def read_store(spark: SparkSession, path: str, days: list[int | None] | None = N
     return stored.drop(DAY)
 
 
+def newest_rows(spark: SparkSession, path: str, k: int) -> DataFrame:
+    """Stored transactions with a time, the ``k`` latest among them, from as few days as needed.
+
+    Reads the newest day, then twice as many days each time, until they hold ``k`` rows. Times
+    outside the plausible days lie in the partition without a day, which is always read.
+    """
+    names = [name.removeprefix(f"{DAY}=") for name in folder_names(spark, path)]
+    days, taken = sorted((int(name) for name in names if name.isdigit()), reverse=True), 1
+    dated = spark.read.schema(_STORED).parquet(path)
+    while taken < len(days) and dated.where(F.col(DAY).isin(days[:taken])).count() < k:
+        taken *= 2
+    return read_store(spark, path, days[:taken]).where(F.col("Time").isNotNull() & ~F.isnan("Time"))
+
+
 def new_rows(rows: DataFrame, path: str) -> DataFrame:
     """Rows (``tx_uid`` + 30 fields) whose key is not yet in the store, one per key."""
     spark = rows.sparkSession

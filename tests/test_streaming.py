@@ -51,6 +51,20 @@ def test_restart_adds_nothing(spark, data_root, tmp_path):
     assert log.count() == log.select("tx_uid").distinct().count()
 
 
+def test_latest_rows_come_from_the_newest_days(spark, data_root, tmp_path):
+    base, path = os.path.join(data_root, "odd"), str(tmp_path / "store")
+    snapshot = online_store_snapshot(spark, base)
+    store.load_snapshot(snapshot, path)
+    timed = [r["Time"] for r in snapshot.where("Time is not null and not isnan(Time)").orderBy(F.desc("Time")).collect()]
+    for k in (1, 30, len(timed) // 2, len(timed) + 5):
+        rows = [r["Time"] for r in store.newest_rows(spark, path, k).orderBy(F.desc("Time")).collect()]
+        assert rows[:k] == timed[:k]
+    assert store.newest_rows(spark, path, 1).count() < len(timed) // 2
+    live, table = (mj.score_latest_stored(spark, base, store_path=p).collect() for p in (path, None))
+    assert live == table and len(live) == 1
+    assert store.newest_rows(spark, path, 1).where("Time is null").isEmpty()
+
+
 def test_store_skips_keys_of_the_same_day_and_those_without_a_time(spark, tmp_path):
     path = str(tmp_path / "store")
 
