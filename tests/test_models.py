@@ -106,6 +106,26 @@ def test_leafwise_tree_matches_single_splits(spark, monkeypatch, whole_rows):
     assert np.allclose(tree[3][leafwise._places(tree, ranges)], values[leaf])
 
 
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_finished_leaves_beside_large_ones(spark, monkeypatch, seed):
+    # Made-up rows: a small leaf has more splits than the tree has room for, the best ones deepest.
+    monkeypatch.setattr(leafwise, "WHOLE_ROWS", 250)
+    rng = np.random.default_rng(seed)
+    ranges = rng.integers(0, 40, (4, 600)).astype(np.uint8)
+    deep = np.where((ranges[2] > 20) ^ (ranges[3] > 20), 0.95, 0.05)
+    small, large = np.where(ranges[1] > 20, deep, 0.03), np.where(ranges[3] > 30, 0.8, 0.6)
+    labels = (rng.random(600) < np.where(ranges[0] > 24, small, large)).astype(np.uint8)
+    blocks = spark.sparkContext.parallelize([(i, ranges[:, i * 300 :][:, :300], labels[i * 300 :][:300]) for i in (0, 1)], 2)
+    model = leafwise._Round(f"beside-{seed}", 0.0, None, [])
+    tree = leafwise._grow(blocks, model, 600, leafwise._Limits(6, 4, 1e-3), 1.0).arrays()
+    first, second = 0.5 - labels, np.full(600, 0.25)
+    leaf, gains = plain_tree(ranges, first, second, 6, 4)
+    steps = np.array([-first[leaf == n].sum() / second[leaf == n].sum() for n in range(6)])[leaf]
+    found = tree[3][leafwise._places(tree, ranges)]
+    assert len(gains) == 5 and (tree[2] < 0).sum() == 6
+    assert np.isclose((found * first + found**2 * second / 2).sum(), (steps * first + steps**2 * second / 2).sum())
+
+
 @pytest.mark.parametrize("whole_rows", [10**6, 300, 0])
 def test_depth_limit_and_drawn_rows(spark, monkeypatch, whole_rows):
     # Made-up rows; the tree learns from those drawn and has at most two levels of splits.
