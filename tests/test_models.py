@@ -52,6 +52,18 @@ def test_autoencoder_loss_falls_on_several_partitions(spark):
     assert losses[-1] < losses[0]
 
 
+def test_states_are_averaged_on_the_executors(spark, monkeypatch):
+    # Made-up states of 40 workers; the driver gets only their average, whatever their number.
+    reached = []
+    monkeypatch.setattr(P, "_AT_ONCE", 8)
+    monkeypatch.setattr(type(spark.range(0)), "toPandas", lambda df, take=type(spark.range(0)).toPandas: reached.append(take(df)) or reached[-1])
+    rows = [(i + 1, 2, float(i), np.array([i, 1.0]).tobytes()) for i in range(40)]
+    found = P.averaged(spark.createDataFrame(rows, P.RESULT), 40)
+    assert [len(part) for part in reached] == [1]
+    assert np.allclose(np.frombuffer(found["state"]), [sum(i * (i + 1) for i in range(40)) / 820, 1.0])
+    assert (found["rows"], found["batches"], found["losses"]) == (820, 80, 780.0)
+
+
 @pytest.fixture(scope="module")
 def small_training_table(spark):
     # Made-up rows: the label depends on two inputs, so a few trees separate it.
