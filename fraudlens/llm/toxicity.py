@@ -2,8 +2,8 @@
 
 Words are embedded by hash, each as the sum of its own vector and that of its first
 letters. Filters one to three words wide run over the whole text, and the largest response
-of each filter decides. All labelled documents are learned from: they are dealt to workers,
-each trains a copy of the network on its share, and the copies are averaged.
+of each filter decides. All labelled documents are learned from: workers take them where they
+are stored, each trains a copy of the network on its share, and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -216,8 +216,8 @@ def train(labelled: DataFrame) -> Network | None:
     batches = ceil(texts.sum() / workers / BATCH)
     passes = ceil(STEPS / batches)
     learn = partial(_learn, start=sc.broadcast(_flat(_start(seen, texts))), passes=passes, steps=passes * batches)
-    dealt = fitted.repartition(workers).sortWithinPartitions("place").select("toxic", "buckets")
-    network = _unflat(np.frombuffer(P.averaged(dealt.mapInArrow(learn, P.RESULT), workers)["state"]))
+    shares = fitted.coalesce(workers).sortWithinPartitions("place", "buckets").select("toxic", "buckets")
+    network = _unflat(np.frombuffer(P.averaged(shares.mapInArrow(learn, P.RESULT), workers)["state"]))
 
     scored = rest.mapInArrow(partial(_rest_scores, sent=sc.broadcast(network)), "lang string, toxic int, score double")
     scored = scored.groupBy("lang", F.round("score", 4).alias("score")).agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
@@ -260,7 +260,8 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document; labels of a quarter of them are held out of training."""
     docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
     held_out = fold(F.col("doc_id"), 4) == 2
-    known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # Labels meet texts on the executors: a broadcast would take them all through the driver.
+    known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).hint("merge")
     network = train(docs.where(~held_out).join(known, "doc_id").select("doc_id", "text", "lang", "toxic"))
     return score_toxicity(docs, network).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "flagged"
